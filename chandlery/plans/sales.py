@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chandlery.functions import code_value, month_start
 from chandlery.operators import calendar as cal_ops
 from chandlery.operators import orders as orders_ops
 from chandlery.operators import sales as ops
@@ -148,3 +149,46 @@ def future_dated_orders(spark: SparkSession, base_dir: str, as_of: str = "2026-0
 def late_entered_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entry delays per placement month."""
     return orders_ops.late_entered_orders(Erp(spark, base_dir).orders)
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, base_dir: str, lg_config_k: int = 12) -> DataFrame:
+    """Orders and estimated distinct customers per month and channel.
+
+    Each group keeps one HyperLogLog sketch of fixed size (``2^lg_config_k``
+    slots at most), merged across tasks; small groups stay in the sketch's
+    exact list mode.
+    """
+    return (Erp(spark, base_dir).orders
+            .groupBy(month_start("placed_at").alias("month"), code_value("channel").alias("channel"))
+            .agg(F.count("*").alias("orders"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+                 .cast("double").alias("customers_estimate")))
+
+
+def approx_order_value_percentiles(spark: SparkSession, base_dir: str, accuracy: int = 10000,
+                                   grid: int = 1000) -> DataFrame:
+    """Orders and one-pass estimates of the 50th, 95th and 99th percentiles of order value per channel.
+
+    One fixed-size quantile sketch per channel (``percentile_approx``) is read
+    at ``grid + 1`` evenly spaced fractions; each wanted percentile is then
+    interpolated between the estimated values at the two ranks around
+    position p * (n - 1), as the exact definition does.
+    """
+    fractions = [j / grid for j in range(grid + 1)]
+    q = F.percentile_approx(F.col("total").cast("double"), fractions, accuracy)
+    per = (Erp(spark, base_dir).orders.groupBy(code_value("channel").alias("channel"))
+           .agg(F.count("*").alias("orders"), q.alias("_q")))
+
+    def at_rank(rank):
+        # The sketch read at fraction j / grid returns the value at rank ceil(j * n / grid) - 1,
+        # so the smallest grid point reaching ``rank`` is floor(rank * grid / n) + 1 (1-based: + 1).
+        j = F.least(F.lit(grid), F.floor(rank * F.lit(grid) / F.col("orders")) + 1)
+        return F.element_at("_q", (j + 1).cast("int"))
+
+    def estimate(p):
+        pos = F.lit(p) * (F.col("orders") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        return at_rank(lo) + (pos - lo) * (at_rank(hi) - at_rank(lo))
+
+    return per.select("channel", "orders", estimate(0.5).alias("p50"), estimate(0.95).alias("p95"),
+                      estimate(0.99).alias("p99"))
