@@ -46,7 +46,7 @@ def test_stream_payments_one_row_per_id(spark, sf0001):
     got = jobs.stream_payment_dedup(spark, sf0001)
     raw = spark.read.parquet(f"{sf0001}/payments.parquet")
     assert got.count() == raw.select("id").distinct().count()
-    assert _same(got, raw.dropDuplicates(["id"]))
+    assert _same(got, raw.distinct())
 
 
 def test_stream_hourly_revenue_equals_batch(spark, sf0001):
