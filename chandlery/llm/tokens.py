@@ -1,7 +1,7 @@
-"""Token-id output: flat unsigned 32-bit files beside 64-bit document offsets.
+"""Token-id output: flat unsigned integer files beside 64-bit document offsets.
 
 A shard is three files that a training loader can memory-map: ``.ids`` holds the token ids of all
-its documents end to end, ``.ends`` the number of ids up to the end of each document, ``.docs`` the
+its documents end to end, in 16 bits each if the vocabulary allows and else in 32, ``.ends`` the number of ids up to the end of each document, ``.docs`` the
 document ids. Shards follow each other in document order; where a shard's first id stands in the
 whole corpus is the sum of the shards before it.
 """
@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,37 +29,42 @@ NO_DOC_ID = np.iinfo(np.int64).min  # stands for a null document id in ``.docs``
 _loaded: dict[str, "Encoder"] = {}
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts piece by piece, remembering the ids of pieces seen before.
 
     A byte-level tokenizer never joins characters across a space that follows a letter or sign, so
-    a text is cut before its single spaces and every distinct piece is encoded once. Texts with
-    neighbouring white space are encoded whole.
+    a text is cut before its single spaces and a piece met again need not be encoded again. Texts
+    with neighbouring white space are encoded whole. The pieces met first are the common ones, so
+    once ``most_pieces`` are known no more are remembered.
     """
 
-    def __init__(self, path: str, most_pieces: int = 600_000):
+    def __init__(self, path: str, most_pieces: int = 800_000):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.most_pieces, self.pieces = most_pieces, {}
-
-    def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
+        self.kind, self.code = ("<u2", "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
+        self.most_pieces = most_pieces
+
+    def whole(self, text: str) -> bytes:
+        ids = array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.whole(" " + piece)
+        if len(self) < self.most_pieces:
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids, end to end, as little-endian integers of ``kind``."""
         if re.search(r"\s\s", text):
-            return self.whole([text])[0]
+            return self.whole(text)
         first, *rest = text.split(" ")
-        known = self.pieces
-        new = list({p for p in rest if p not in known})
-        if len(known) + len(new) > self.most_pieces:
-            known = self.pieces = {}
-            new = list(set(rest))
-        known.update(zip(new, self.whole([" " + p for p in new])))
-        return b"".join([*self.whole([first] if first else []), *map(known.__getitem__, rest)])
+        return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
 def encoder(path: str) -> Encoder:
@@ -74,7 +81,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
 
     ``folder`` must be storage that all executors share. Every task writes under a name of its own
     and reports it, so a task that runs twice leaves a file that no list names, never a damaged one.
-    The list has a row per shard: ``shard``, ``name``, ``n_docs``, ``n_tokens`` and ``base``, the number
+    The list has a row per shard: ``shard``, ``name``, ``kind`` of integer, ``n_docs``, ``n_tokens`` and ``base``, the number
     of ids before it. Documents go by ascending id, null first; equal ids by text. A null text is empty.
     """
     shards = shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -83,7 +90,8 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
                .select("doc_id", "text", F.spark_partition_id().alias("shard")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        tokens = encoder(tokenizer)
+        end = np.array([end_id], tokens.kind).tobytes()
         store, root = fs.FileSystem.from_uri(folder)
         name, shard, docs, ends = uuid.uuid4().hex, None, [], []
         out, total = None, 0
@@ -92,9 +100,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
                 if out is None:
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}.ids")
-                ids = encode(text) + end
+                ids = tokens.encode(text) + end
                 out.write(ids)
-                total += len(ids) // 4
+                total += len(ids) // len(end)
                 docs.append(NO_DOC_ID if doc_id is None else doc_id)
                 ends.append(total)
         if out is None:
@@ -103,44 +111,44 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
         for kind, values in (("ends", np.array(ends, "<u8")), ("docs", np.array(docs, "<i8"))):
             with store.open_output_stream(f"{root}/{name}.{kind}") as file:
                 file.write(values.tobytes())
-        yield pa.RecordBatch.from_pydict({"shard": [shard], "name": [name], "n_docs": [len(docs)], "n_tokens": [total]},
-                                         pa.schema([("shard", pa.int32()), ("name", pa.string()),
+        yield pa.RecordBatch.from_pydict({"shard": [shard], "name": [name], "kind": [tokens.kind], "n_docs": [len(docs)], "n_tokens": [total]},
+                                         pa.schema([("shard", pa.int32()), ("name", pa.string()), ("kind", pa.string()),
                                                     ("n_docs", pa.int64()), ("n_tokens", pa.int64())]))
 
-    listed = ordered.mapInArrow(write, "shard int, name string, n_docs long, n_tokens long")
+    listed = ordered.mapInArrow(write, "shard int, name string, kind string, n_docs long, n_tokens long")
     listed.write.parquet(f"{folder}/list")  # one row per shard
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     return (documents.sparkSession.read.schema(listed.schema).parquet(f"{folder}/list")
             .withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))))
 
 
-def open_ids(store: fs.FileSystem, path: str) -> np.ndarray:
+def open_ids(store: fs.FileSystem, path: str, kind: str) -> np.ndarray:
     """The ids of one shard, memory-mapped where the storage is mounted."""
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, "<u4", "r")
+        return np.memmap(path, kind, "r")
     with store.open_input_file(path) as file:
-        return np.frombuffer(file.read(), "<u4")
+        return np.frombuffer(file.read(), kind)
 
 
 def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
-    """One row per stored document: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of its ids."""
+    """One row per stored document: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of its ids in 32 bits."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for name, base in zip(*(batch.column(i).to_pylist() for i in range(2))):
-                ids = open_ids(store, f"{root}/{name}.ids")
+            for name, kind, base in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                ids = open_ids(store, f"{root}/{name}.ids", kind)
                 with store.open_input_file(f"{root}/{name}.ends") as file:
                     ends = np.frombuffer(file.read(), "<u8").astype(np.int64)
                 with store.open_input_file(f"{root}/{name}.docs") as file:
                     docs = np.frombuffer(file.read(), "<i8")
                 starts = np.concatenate([[0], ends[:-1]])
-                crcs = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]
+                crcs = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(starts, ends)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(docs, mask=docs == NO_DOC_ID), pa.array(starts + base), pa.array(ends - starts),
                      pa.array(crcs, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = shards.select("name", "base").repartition(F.col("name"))
+    spread = shards.select("name", "kind", "base").repartition(F.col("name"))
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
