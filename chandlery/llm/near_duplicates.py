@@ -8,8 +8,8 @@ The steps, each a table that the next one reads:
 3. *Verification.* Each node of a bucket is compared with the bucket's leader, drawn at random, on the
    full shingle sets. So a bucket of any size yields only as many comparisons as it has nodes.
 4. *Grouping.* Links join nodes into components.
-5. *The rest.* Nodes that share a bucket but not yet a component are compared with each other if their
-   sketches leave a link possible. Only these few stragglers meet more than the leaders.
+5. *The strays.* Nodes that share a bucket with a component but are not part of it yet are compared with
+   all its members, block by block.
 """
 
 from __future__ import annotations
@@ -19,14 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.llm.shared import settle
 from chandlery.sources import read_table
 
 BANDS, ROWS = 24, 5  # two sets with 80% in common miss each other in all bands once in 14,000 times
-MOST_BITS = 52  # of 240 sketch bits, two such sets differ in 24 on average and in over 52 almost never
 
 _FACTORS = np.array([0xD1342543DE82EF95, 0xC2B2AE3D27D4EB4F, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB,
                      0x8EBC6AF09C88C6E3, 0x589965CC75374CC3, 0x1D8E4E27C47D124F, 0xEB44ACCAB455D165], np.uint64)
@@ -87,36 +86,31 @@ def super_minhash(items: np.ndarray, length: int = BANDS * ROWS) -> np.ndarray:
     return signature
 
 
-def sketches_of(sets: list[np.ndarray]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """Fingerprints, band keys and sketch bits of non-empty shingle sets."""
+def sketches_of(sets: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+    """Fingerprints and band keys of non-empty shingle sets."""
     signatures = np.array([super_minhash(s) for s in sets]).reshape(-1, BANDS, ROWS)
     bands = mix((signatures * _FACTORS[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-    flat = signatures.reshape(len(sets), BANDS * ROWS)
-    bits = np.zeros((len(sets), 256), np.uint8)
-    bits[:, :240] = np.concatenate([flat & np.uint64(1), (flat >> np.uint64(1)) & np.uint64(1)], axis=1)
-    return ([s.sum().tobytes() + (s * (s >> _SHIFTS[3])).sum().tobytes() for s in sets], bands.view(np.int64),
-            np.packbits(bits, axis=1).view(np.int64))
+    return [s.sum().tobytes() + (s * (s >> _SHIFTS[3])).sum().tobytes() for s in sets], bands.view(np.int64)
 
 
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and, unless the text has no words, its node and sketches."""
+    """``doc_id``, ``n_shingles`` and, unless the text has no words, its node and band keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles((t.as_py() or "").encode()) for t in batch.column(1)]
             full = [i for i, s in enumerate(sets) if len(s)]
-            columns = [[None] * len(sets) for _ in range(3)]
+            columns = [[None] * len(sets) for _ in range(2)]
             if full:
                 for column, values in zip(columns, sketches_of([sets[i] for i in full])):
                     for i, value in zip(full, values):
                         column[i] = value
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(columns[0], pa.binary()),
-                 *(pa.array(c, pa.list_(pa.int64())) for c in columns[1:])],
-                ["doc_id", "n_shingles", "node", "bands", "bits"])
+                 pa.array(columns[1], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "bands"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, node binary, bands array<long>, bits array<long>")
+        run, "doc_id long, n_shingles long, node binary, bands array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -164,8 +158,36 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _differing_bits(a: Column, b: Column) -> Column:
-    return sum((F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(4)), F.lit(0))
+def compared_in_blocks(strays: DataFrame, members: DataFrame, texts: DataFrame, percent: int, block: int = 64) -> DataFrame:
+    """Links between the strays of each group and all its members, as ``a``, ``b``.
+
+    Both sides are packed into blocks of about ``block`` texts, and a row is a pair of blocks. So even a
+    large group of texts that nearly match makes few rows, and only true links leave a task.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, others in zip(batch.column(0), batch.column(1)):
+                own, others = own.as_py(), others.as_py()
+                sets = [shingles(o["text"].encode()) for o in others]
+                sizes, everything = np.array(list(map(len, sets))), np.concatenate(sets)
+                owner, links = np.repeat(np.arange(len(sets)), sizes), []
+                for stray in own:
+                    items = shingles(stray["text"].encode())
+                    met = items[np.minimum(np.searchsorted(items, everything), len(items) - 1)] == everything
+                    common = np.bincount(owner[met], minlength=len(sets))
+                    near = np.flatnonzero(100 * common >= percent * (len(items) + sizes - common))
+                    links += [(stray["node"], others[k]["node"]) for k in near if others[k]["node"] != stray["node"]]
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+    blocks = members.groupBy("group").agg(F.ceil(F.count("*") / block).alias("blocks"))
+
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        return (side.join(blocks, "group").join(texts, "node")
+                .groupBy("group", F.pmod(F.xxhash64("node"), F.col("blocks")).alias(f"{name}_block"))
+                .agg(F.collect_list(F.struct("node", "text")).alias(name)))
+
+    return (packed(strays, "own").join(packed(members, "others"), "group").select("own", "others")
+            .mapInArrow(run, "a binary, b binary"))
 
 
 def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -178,9 +200,8 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """
     sketches = settle(sketch_documents(documents), "sketches")
     nodes = (sketches.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits"),
-                  F.any_value("n_shingles").alias("n")))
-    banded = nodes.select("node", "doc_id", "bits", "n", F.explode("bands").alias("band"))
+             .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")))
+    banded = nodes.select("node", "doc_id", F.explode("bands").alias("band"))
     leaders = (banded.groupBy("band").agg(F.count("*").alias("members"),
                                           F.min(F.struct(F.xxhash64("node", "band"), "node"))["node"].alias("leader"))
                .where("members > 1").drop("members"))
@@ -190,9 +211,6 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = settle(documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
                    .where("text is not null"), "candidates")
 
-    def ordered(a: str, b: str) -> list[Column]:
-        return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
-
     starred = buckets.where("node != leader").select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     links = settle(verified(starred, texts, percent), "links")
     roots = components(links)
@@ -200,12 +218,12 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     placed = (buckets.drop("leader", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     main = (placed.groupBy("band", "root").count().groupBy("band")
             .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    split = settle(placed.join(main.drop("groups"), "band"), "split-buckets")
-    few = split.where("root != main").select("band", *[F.col(c).alias(f"{c}_few") for c in ("node", "bits", "n", "root")])
-    near = ((F.col("root") != F.col("root_few")) & (_differing_bits(F.col("bits"), F.col("bits_few")) <= MOST_BITS)
-            & (100 * F.least("n", "n_few") >= percent * F.greatest("n", "n_few")))
-    rest = split.join(few, (split["band"] == few["band"]) & near).select(*ordered("node", "node_few")).distinct()
-    more = settle(verified(rest, texts, percent), "more-links")
+    split = placed.join(main.drop("groups"), "band")
+    strays = split.where("root != main").select(F.col("main").alias("group"), "node").distinct()
+    mains = strays.select("group").distinct()
+    members = (mains.join(roots, F.col("group") == F.col("root")).select("group", "node")
+               .union(mains.select("group", F.col("group").alias("node"))).union(strays).distinct())
+    more = settle(compared_in_blocks(strays, members, texts, percent), "more-links")
     if not more.isEmpty():
         roots = components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
