@@ -82,7 +82,7 @@ def original_spans(text: str, hit: set[int]) -> list[dict[str, int]]:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5,
-                       most_benchmark_mb: int = 64) -> DataFrame:
+                       most_benchmark_bytes: int = 64 << 20) -> DataFrame:
     """Add to every document how much of it stands in ``benchmark`` (``item_id``, ``text``).
 
     ``n_hit`` counts words inside any occurrence of a window, ``items`` lists the items found, sorted as
@@ -90,7 +90,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ``min_percent`` percent of its words are hit. Null texts have no words and match nothing; an empty
     benchmark matches nothing; repeated rows are judged alike; columns named like an added one are replaced.
 
-    The patterns go to every executor. A benchmark larger than ``most_benchmark_mb`` is dealt into parts by
+    The patterns go to every executor. A benchmark larger than ``most_benchmark_bytes`` is dealt into parts by
     item, and each part is scanned for in a pass of its own that adds to what the passes before it found.
     """
     added = {"n_words", "n_hit", "n_items", "items", "spans", "contaminated", "_hits"}
@@ -98,7 +98,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema)
     items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).distinct()
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    parts = max(1, -(-size // (most_benchmark_mb << 20)))
+    parts = max(1, -(-size // most_benchmark_bytes))
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         passages = documents.sparkSession.sparkContext.broadcast([tuple(r) for r in own.collect()])
