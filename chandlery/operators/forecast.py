@@ -104,7 +104,8 @@ def seasonal_trend_backtest(filled: DataFrame, keys: list[str], test_months=DEFA
     Fitted on the months before the first test month only: the trend comes
     from Spark's ``regr_slope`` / ``regr_intercept`` aggregates over the month
     index, the seasonal offset is the mean residual of each calendar month.
-    Forecasts are clipped at zero. Series need at least two training months.
+    Forecasts are clipped at zero. Series with fewer than two
+    training months have a null forecast.
     """
     start = _date(min(test_months))
     idx = (F.year("month") * 12 + F.month("month")).cast("double")
@@ -118,7 +119,8 @@ def seasonal_trend_backtest(filled: DataFrame, keys: list[str], test_months=DEFA
                 .groupBy(*keys, "moy")
                 .agg(F.avg(F.col("quantity") - (F.col("a") + F.col("b") * F.col("t"))).alias("season")))
     test = s.where(F.col("month").isin([_date(m) for m in test_months]))
-    pred = F.greatest(F.lit(0.0), F.col("a") + F.col("b") * F.col("t") + F.coalesce("season", F.lit(0.0)))
-    return (test.join(fit.where(F.col("n_train") >= 2), keys).join(seasonal, [*keys, "moy"], "left")
+    pred = F.when(F.col("a").isNotNull(), F.greatest(
+        F.lit(0.0), F.col("a") + F.col("b") * F.col("t") + F.coalesce("season", F.lit(0.0))))
+    return (test.join(fit.where(F.col("n_train") >= 2), keys, "left").join(seasonal, [*keys, "moy"], "left")
             .select(*keys, "month", pred.alias("forecast"), F.col("quantity").alias("actual"),
                     F.abs(pred - F.col("quantity")).alias("abs_error")))

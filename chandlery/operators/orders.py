@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chandlery.functions import code_value, month_start
+from chandlery.functions.calendar import wall_hours
 from chandlery.operators.versions import distinct_by_key, latest_per_key
 
 
@@ -62,10 +63,8 @@ def future_dated_orders(orders: DataFrame, as_of: str = "2026-07-01 00:00:00") -
 
 def late_entered_orders(orders: DataFrame) -> DataFrame:
     """Per placement month: orders, orders entered over a day late, longest delay in hours."""
-    # Wall-clock difference of the two local timestamps, in microseconds.
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("placed_at"), F.col("created_at"))
     return (orders.select(month_start("placed_at").alias("month"),
-                          (delay_us / F.lit(3_600_000_000.0)).alias("delay_h"))
+                          wall_hours("placed_at", "created_at").alias("delay_h"))
             .groupBy("month")
             .agg(F.count("*").alias("orders"),
                  F.count_if(F.col("delay_h") > 24).alias("late_orders"),

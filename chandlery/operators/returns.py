@@ -35,9 +35,10 @@ def net_revenue_by_month(orders: DataFrame, returns: DataFrame) -> DataFrame:
                .groupBy(month_start("created_at").alias("month"))
                .agg(F.sum(F.col("quantity") * F.col("unit_refund_amount")).alias("r")))
     out = gross.join(refunds, "month", "full")
-    g = F.coalesce(F.col("g"), F.lit(0)).cast("decimal(38,4)")
-    r = F.coalesce(F.col("r"), F.lit(0)).cast("decimal(38,8)")
-    return out.select("month", g.alias("gross_revenue"), r.alias("refunds"),
+    # 30 digits leave room for the difference, which else would be rounded to six decimals.
+    g = F.coalesce(F.col("g"), F.lit(0)).cast("decimal(30,8)")
+    r = F.coalesce(F.col("r"), F.lit(0)).cast("decimal(30,8)")
+    return out.select("month", g.cast("decimal(38,4)").alias("gross_revenue"), r.cast("decimal(38,8)").alias("refunds"),
                       (g - r).cast("decimal(38,8)").alias("net_revenue"))
 
 

@@ -188,10 +188,9 @@ def variant_gross_margin(sold: DataFrame, variants: DataFrame) -> DataFrame:
 def category_revenue_rollup(sold: DataFrame, categories: DataFrame) -> DataFrame:
     """Own and subtree units and revenue per category, rolled up a category tree of any depth.
 
-    The tree is walked with iterative joins of (category, ancestor) pairs: each
-    round extends every path by one parent, so the number of rounds is the
-    tree depth and every round is a small join over the category table. A
-    parent id that does not exist ends the path there (the category is a root).
+    The tree may have any depth: (category, ancestor) pairs are joined with
+    themselves, which doubles their reach each round; each round is checkpointed. A parent id that does not
+    exist ends the path there (the category is a root); a cycle is an error.
     """
     cats = categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"),
                              F.col("parent_category_id").alias("parent_id"))
@@ -199,24 +198,17 @@ def category_revenue_rollup(sold: DataFrame, categories: DataFrame) -> DataFrame
     # A parent that does not exist makes the category a root.
     links = (cats.join(ids, cats.parent_id == ids.pid, "left")
              .select("category_id", F.when(F.col("pid").isNotNull(), F.col("parent_id")).alias("parent_id")))
-    links = links.cache()
-    # (descendant, ancestor, distance) pairs, grown one parent per round.
-    paths = links.select(F.col("category_id").alias("desc"), F.col("category_id").alias("anc"),
-                         F.lit(0).alias("dist"), F.col("parent_id").alias("next"))
-    frontier = paths
-    all_paths = paths
-    max_rounds = 64
-    for _ in range(max_rounds):
-        step = (frontier.where(F.col("next").isNotNull())
-                .join(links.select(F.col("category_id").alias("next"), F.col("parent_id").alias("nn")), "next")
-                .where(F.col("next") != F.col("desc"))
-                .select("desc", F.col("next").alias("anc"), (F.col("dist") + 1).alias("dist"),
-                        F.col("nn").alias("next")))
-        if step.limit(1).count() == 0:
-            break
-        all_paths = all_paths.unionByName(step)
-        frontier = step
-    paths = all_paths.cache()
+    # (descendant, ancestor, distance) pairs; a round doubles the distance that they reach.
+    paths = (links.select(F.col("category_id").alias("desc"), F.col("category_id").alias("anc"), F.lit(0).alias("dist"))
+             .union(links.where("parent_id is not null").select("category_id", "parent_id", F.lit(1)))).coalesce(1).checkpoint()
+    reach, most = 1, links.select("category_id").distinct().count()
+    while not paths.where(F.col("dist") == reach).isEmpty():
+        if reach >= most:
+            raise ValueError("the category tree has a cycle")
+        far = paths.where(F.col("dist") == reach).select("desc", F.col("anc").alias("via"))
+        on = paths.where("dist > 0").select(F.col("desc").alias("via"), "anc", (F.col("dist") + reach).alias("dist"))
+        paths = paths.union(far.join(on, "via").select("desc", "anc", "dist")).coalesce(1).checkpoint()
+        reach *= 2
     own = sold.groupBy("category_id").agg(F.sum("quantity").cast("bigint").alias("own_units"),
                                           F.sum("line_total").cast("decimal(38,4)").alias("own_revenue"))
     depth = paths.groupBy(F.col("desc").alias("category_id")).agg(

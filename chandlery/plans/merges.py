@@ -12,25 +12,24 @@ from chandlery.sources.upsert import UpsertTable
 
 def merge_daily_batches(source: DataFrame, target: UpsertTable, version_col: str = "updated_at",
                         max_commits: int = 4) -> DataFrame:
-    """Apply the source's daily batches (by the date of ``version_col``) after the last committed one.
+    """Apply the source's daily batches (by the date of ``version_col``) that the target lacks.
 
-    Pending days are applied in date order in at most ``max_commits`` commits,
-    each recording the last day it covers, so a stopped run resumes from the
-    first uncommitted day and a replayed day changes nothing. Because the
-    upsert keeps the greatest version per key, grouping consecutive days into
-    one commit gives the same table as applying them one by one.
+    A row is pending if the target has no version of its key or an older one, whatever its day. So late
+    rows and days that arrive out of order are merged too, a stopped run goes on with what is missing,
+    and a replayed day changes nothing. Pending days are applied in order in at most ``max_commits``
+    commits; as the newest version of a key wins, the number of commits does not change the result.
     """
-    day = F.to_date(version_col)
-    done = target.progress()
-    pending = source if done is None else source.where(day > F.lit(done).cast("date"))
+    day, held = F.to_date(version_col), target.current()
+    pending = source
+    if held is not None:
+        known = held.select(target.key, F.col(version_col).alias("_known"))
+        pending = source.join(known, target.key, "left").where(
+            F.col("_known").isNull() | (F.col(version_col) > F.col("_known"))).select(*source.columns)
     days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy("d").collect()]
-    if not days:
-        return target.current()
-    step = -(-len(days) // max_commits)
+    step = max(1, -(-len(days) // max_commits))
     for i in range(0, len(days), step):
         lo, hi = days[i], days[min(i + step, len(days)) - 1]
-        chunk = pending.where((day >= F.lit(lo)) & (day <= F.lit(hi)))
-        target.upsert(chunk, hi.isoformat())
+        target.upsert(pending.where((day >= F.lit(lo)) & (day <= F.lit(hi))), hi.isoformat())
     return target.current()
 
 
@@ -39,7 +38,7 @@ def orders_incremental_merge(spark: SparkSession, base_dir: str, root: str | Non
 
     ``root`` names a persistent target; by default a new, empty one is
     created under the shared warehouse. Rerunning with the same ``root``
-    resumes after the last committed batch.
+    merges what the target lacks.
     """
     folder = root or f"{warehouse_dir(spark)}/merges/orders/{new_version()}"
     target = UpsertTable(spark, folder, "orders", "id", "updated_at")

@@ -2,10 +2,9 @@
 
 Each commit writes the whole new table state and a one-row progress record
 (the last applied batch) into a new version folder and then a commit marker
-(see ``publish``). A stop before the marker leaves the previous state current;
-rerunning a batch that is already recorded is skipped, and re-applying rows
-that are already there changes nothing because the upsert keeps, per key, the
-row with the greatest version column.
+(see ``publish``). A stop before the marker leaves the previous state current.
+Re-applying rows that are already there changes nothing because the upsert
+keeps, per key, the row with the greatest version column.
 """
 
 from __future__ import annotations
@@ -33,10 +32,11 @@ class UpsertTable:
         return row["last_batch"] if row else None
 
     def upsert(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Apply ``rows`` as batch ``batch`` (a sortable marker) and commit; returns the new state."""
-        last = self.progress()
-        if last is not None and batch <= last:
-            return self.current()
+        """Apply ``rows`` as batch ``batch`` (a sortable marker) and commit; returns the new state.
+
+        The newest version of a key wins, so batches may come late, out of order or twice.
+        """
+        batch = max(batch, self.progress() or batch)
         target = self.current()
         merged = rows if target is None else target.unionByName(rows.select(*target.columns))
         state = latest_per_key(merged, self.key, self.version_col)

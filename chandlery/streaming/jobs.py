@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chandlery.functions import code_value
+from chandlery.functions.calendar import wall_hour
 from chandlery.operators.versions import latest_per_key
 from chandlery.sources.publish import new_version, warehouse_dir
 from chandlery.sources.tables import table_path
@@ -15,10 +16,10 @@ from chandlery.sources.upsert import MergeTable, UpsertTable, batch_marker
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """An exported table as a stream, with the schema declared from its stored footer."""
     schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base_dir)
+    return reader.parquet(table_path(base_dir, name))
 
 
 def _folder(spark: SparkSession, job: str, root: str | None) -> str:
@@ -93,7 +94,7 @@ def stream_stock_balance(spark: SparkSession, base_dir: str, root: str | None =
 
 
 def _hourly(orders: DataFrame, sign: int) -> DataFrame:
-    return (orders.groupBy(F.date_trunc("hour", "placed_at").cast("timestamp_ntz").alias("window_start"),
+    return (orders.groupBy(wall_hour("placed_at").alias("window_start"),
                            code_value("channel").alias("channel"))
             .agg((F.count("*") * sign).alias("orders"), (F.sum("total") * sign).cast("decimal(38,4)").alias("revenue")))
 
