@@ -19,7 +19,8 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(table_path(base_dir, name))
+    # A stream may start from a folder or a pattern, not from a file; a pattern finds the table in either form.
+    return reader.parquet(f"{table_path(base_dir, name)[:-1]}[t]")
 
 
 def _folder(spark: SparkSession, job: str, root: str | None) -> str:
