@@ -41,19 +41,6 @@ class Erp:
                                      self.table("products"), self.table("categories"))
 
 
-def shared_folder_configured(spark: SparkSession) -> bool:
-    """True when the session names a shared folder to publish results into."""
-    conf = spark.sparkContext.getConf()
-    return bool(spark.conf.get("spark.chandlery.warehouse", None)
-                or conf.get("spark.checkpoint.dir", None)
-                or spark.sparkContext.getCheckpointDir())
-
-
 def publish(df: DataFrame, name: str, enabled: bool | None = None) -> DataFrame:
-    """Publish ``df`` as table ``name`` and return it read back, when a shared folder is set.
-
-    ``enabled=None`` publishes whenever the session names a shared folder.
-    """
-    if enabled is None:
-        enabled = shared_folder_configured(df.sparkSession)
-    return write_output(df, name) if enabled else df
+    """Publish ``df`` as table ``name`` and return it read back; with ``enabled=False`` return it as it is."""
+    return df if enabled is False else write_output(df, name)

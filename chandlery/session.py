@@ -33,12 +33,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
+    checkpoint_dir(spark)
     return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job outputs."""
+    """The shared folder the cluster names for checkpoints and job outputs.
+
+    A session that runs in one process on one machine gets a fresh temporary folder if it names none;
+    on a cluster that is an error.
+    """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
@@ -46,15 +50,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir()
+    if not found and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chandlery-ckpt-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that persist results need a shared folder")
     return found.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Use the configured checkpoint folder, or a fresh local one when none is set."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chandlery-ckpt-"))
-    return checkpoint_dir(spark)

@@ -28,9 +28,7 @@ def warehouse_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.chandlery.warehouse", None)
     if configured:
         return configured.rstrip("/")
-    raw = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    base = raw.rstrip("/") if raw else checkpoint_dir(spark)
-    return f"{base}/chandlery"
+    return f"{spark.sparkContext.getConf().get('spark.checkpoint.dir', checkpoint_dir(spark)).rstrip('/')}/chandlery"
 
 
 def new_version() -> str:
@@ -50,7 +48,9 @@ def latest_version(spark: SparkSession, group_dir: str) -> str | None:
         commits = spark.read.schema("version string, tables array<string>").json(
             f"{group_dir}/_commits/*")
         row = commits.agg(F.max("version").alias("v")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row["v"] if row else None
 
