@@ -13,6 +13,8 @@ small-catalogue report.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,15 +150,20 @@ def minhash_signatures(pairs: DataFrame, num_hashes: int = 64) -> DataFrame:
     return sig.select("product_id", "buyers", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
-def approx_similar_products(pairs: DataFrame, num_hashes: int = 64, bands: int = 16,
-                            min_similarity: float = 0.1) -> DataFrame:
+def approx_similar_products(pairs: DataFrame, min_similarity: float = 0.3, missed: float = 0.02) -> DataFrame:
     """Approximate cosine neighbours from MinHash signatures with LSH banding.
 
-    Products whose signatures agree on a whole band become candidates; the
-    Jaccard estimate is the share of equal components, converted to cosine
+    Products whose signatures agree on a whole band of two components become
+    candidates; there are so many bands that two products of cosine
+    ``min_similarity``, one with three times the other's buyers, miss each
+    other with probability ``missed`` (more even counts do so less often). The Jaccard estimate is the share of equal components, converted to cosine
     with the exact buyer counts: cos = J (|A| + |B|) / ((1 + J) sqrt(|A| |B|)).
+    A pair is kept if its cosine may reach ``min_similarity``, that is with the
+    Jaccard estimate two standard errors up, so some pairs lie a little below.
     """
-    rows = num_hashes // bands
+    rows, wanted = 2, min_similarity * 3 ** 0.5 / (4 - min_similarity * 3 ** 0.5)
+    bands = math.ceil(math.log(missed) / math.log(1 - wanted ** rows))
+    num_hashes = bands * rows
     sig = minhash_signatures(pairs, num_hashes)
     banded = sig.select("product_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -168,8 +175,13 @@ def approx_similar_products(pairs: DataFrame, num_hashes: int = 64, bands: int =
     sb = sig.select(F.col("product_id").alias("pb"), F.col("sig").alias("sb"), F.col("buyers").alias("nb"))
     eq = F.size(F.filter(F.arrays_zip("sa", "sb"), lambda z: z["sa"] == z["sb"])) / F.lit(float(num_hashes))
     est = cand.join(sa, "pa").join(sb, "pb").withColumn("jaccard", eq)
-    cos = (F.col("jaccard") * (F.col("na") + F.col("nb")) / ((F.lit(1.0) + F.col("jaccard")) * F.sqrt(F.col("na") * F.col("nb"))))
-    half = est.select("pa", "pb", "jaccard", cos.alias("similarity_estimate")).where(F.col("similarity_estimate") >= min_similarity)
+
+    def cosine(jaccard):
+        return jaccard * (F.col("na") + F.col("nb")) / ((1 + jaccard) * F.sqrt(F.col("na") * F.col("nb")))
+
+    j = F.col("jaccard")
+    half = (est.where(cosine(j + 2 * F.sqrt(j * (1 - j) / num_hashes)) >= min_similarity)
+            .select("pa", "pb", "jaccard", cosine(j).alias("similarity_estimate")))
     both = F.array(F.struct(F.col("pa").alias("product_id"), F.col("pb").alias("other_id"), "jaccard", "similarity_estimate"),
                    F.struct(F.col("pb").alias("product_id"), F.col("pa").alias("other_id"), "jaccard", "similarity_estimate"))
     return half.select(F.inline(both))

@@ -37,11 +37,12 @@ def test_buyer_count_estimates(spark, sf001):
 
 
 def test_approx_similarity_finds_true_neighbours(spark, sf001):
-    approx = recommend.approx_similar_products(spark, sf001, min_similarity=0.25)
-    exact = recommend.item_cosine_similarity(spark, sf001)
-    rows = approx.join(exact, ["product_id", "other_id"], "left").collect()
-    assert rows
-    # every reported pair really shares buyers, and the estimate tracks the true cosine
-    assert all(r["similarity"] is not None for r in rows)
-    errors = sorted(abs(r["similarity_estimate"] - r["similarity"]) for r in rows)
-    assert errors[len(errors) // 2] < 0.15
+    found = {(r["product_id"], r["other_id"]): r["similarity_estimate"]
+             for r in recommend.approx_similar_products(spark, sf001, min_similarity=0.3).collect()}
+    exact = {(r["product_id"], r["other_id"]): r["similarity"]
+             for r in recommend.item_cosine_similarity(spark, sf001).where("similarity >= 0.1").collect()}
+    wanted = [pair for pair, similarity in exact.items() if similarity >= 0.3]
+    assert len(wanted) >= 100
+    assert sum(pair in found for pair in wanted) >= 0.9 * len(wanted)
+    errors = sorted(abs(estimate - exact.get(pair, 0)) for pair, estimate in found.items())
+    assert errors[len(errors) // 2] < 0.1
