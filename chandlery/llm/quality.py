@@ -97,11 +97,11 @@ def measures(text: Column, window: int = 5) -> Column:
     return let(F.coalesce(text, F.lit("")), over_text)
 
 
-def failed_rules(thresholds: Sequence[Threshold]) -> Column:
-    """The names of the rules a row of counts breaks, as one array expression."""
+def failed_rules(thresholds: Sequence[Threshold], counts: Column) -> Column:
+    """The names of the rules that a struct of counts breaks, as one array expression."""
     broken = []
     for rule in thresholds:
-        part, whole = F.col(rule.part), F.col(rule.whole)
+        part, whole = counts[rule.part], counts[rule.whole]
         outside = (part < whole * rule.at_least)
         if rule.at_most != float("inf"):
             outside |= part > whole * rule.at_most
@@ -109,6 +109,30 @@ def failed_rules(thresholds: Sequence[Threshold]) -> Column:
     return F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
 
 
+COUNTS = {"n_words": "words", "word_chars": None, "n_symbols": None, "n_lines": "lines", "n_dup_lines": "lines",
+          "n_repeat_words": "words", "n_stop_words": "words", "n_shouted": "words"}  # each with its part of ``measures``
+
+
+def verdict(text: Column, thresholds: Sequence[Threshold] = THRESHOLDS, min_words: int = 10,
+            max_repeat_percent: int = 20) -> Column:
+    """A struct of the counts, ``base_failed``, ``failed_rules`` and ``kept`` for one text.
+
+    It is a single expression, so a filter on ``kept`` that Spark moves below the projection still
+    measures every text once, not once for each count the verdict refers to.
+    """
+    def judged(counts: Column) -> Column:
+        failed = ((counts["n_words"] < min_words)
+                  | (100 * counts["n_repeat_words"] > max_repeat_percent * counts["n_words"]))
+        return let(failed_rules(thresholds, counts), lambda rules: F.struct(
+            *[counts[c].alias(c) for c in COUNTS], failed.alias("base_failed"), rules.alias("failed_rules"),
+            (~failed & (F.size(rules) == 0)).alias("kept")))
+
+    def flat(measured: Column) -> Column:
+        return F.struct(*[(measured[part][c] if part else measured[c]).cast("long").alias(c) for c, part in COUNTS.items()])
+
+    return let(measures(text), lambda measured: let(flat(measured), judged))
+
+
 def score_quality(documents: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS, text: str = "text",
                   min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
     """Add the counts, ``base_failed``, ``failed_rules`` and ``kept`` to every row of ``documents``.
@@ -118,18 +142,11 @@ def score_quality(documents: DataFrame, thresholds: Sequence[Threshold] = THRESH
     A null or empty text has no words and so fails. Repeated rows are judged alike; input columns
     named like an added one are replaced.
     """
-    counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words",
-              "n_shouted"]
-    places = {"n_lines": "lines", "n_dup_lines": "lines", "n_words": "words", "n_repeat_words": "words",
-              "n_stop_words": "words", "n_shouted": "words"}
-    held = [c for c in documents.columns if c not in {*counts, "base_failed", "failed_rules", "kept"}]
-    measured = documents.select(*held, measures(documents[text]).alias("_measures"))
-    counted = measured.select(*held, *[F.col("_measures" + (f".{places[c]}" if c in places else "") + f".{c}")
-                                       .cast("long").alias(c) for c in counts])
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return (counted.withColumn("base_failed", failed)
-            .withColumn("failed_rules", failed_rules(thresholds))
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
+    added = [*COUNTS, "base_failed", "failed_rules", "kept"]
+    held = [c for c in documents.columns if c not in added]
+    judged = verdict(documents[text], thresholds, min_words, max_repeat_percent)
+    return (documents.select(*held, judged.alias("_verdict"))
+            .select(*held, *[F.col(f"_verdict.{c}") for c in added]))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,5 +157,4 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the quality rules, with their own columns."""
-    scored = score_quality(documents.select(F.struct("*").alias("_row"), "text"))
-    return scored.where("kept").select("_row.*")
+    return documents.where(verdict(documents["text"])["kept"])

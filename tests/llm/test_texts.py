@@ -59,6 +59,14 @@ def test_quality_counts(documents):
         assert row.kept == (row.doc_id in (0, 1, 2, 3, 9, 13) or (row.kept and len(words) >= 10))
 
 
+def test_filtering_measures_each_text_once(spark, documents):
+    kept = quality.keep_good_documents(spark, documents, "")
+    assert kept.columns == documents.columns
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in quality.score_quality(documents).where("kept").collect()}
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 2  # once into words, once into lines
+
+
 def test_mix_meets_targets_with_whole_repeats(documents):
     rows = mixing.mix_sources(documents).collect()
     sizes, taken, targets = collections.Counter(), collections.Counter(), {}
