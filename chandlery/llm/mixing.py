@@ -20,6 +20,7 @@ from chandlery.sources import read_table
 # Weights over four phases, repeating over the sources in name order. Their means are 5, 2 and 1:
 # the largest sources fade as training goes on, the smallest ones grow.
 SCHEDULES = ([6.5, 5.5, 4.5, 3.5], [2.0, 2.0, 2.0, 2.0], [0.4, 0.8, 1.2, 1.6])
+TRAINING_ORDER = ("training_position", "doc_id")  # sorts what ``write_in_training_order`` returns
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, most_repeats: float = 2.0,
@@ -112,7 +113,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_in_training_order(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The mixed documents, each as often as the mix wants it, sorted by place in training."""
-    rows = documents.select(F.struct("*").alias("_row"), "doc_id", "source", "text")
-    return (mix_sources(rows).select("_row", "doc_id", F.explode("positions").alias("_position"))
-            .orderBy("_position", "doc_id").select("_row.*"))
+    """The mixed documents, each as often as the mix wants it, sorted by place in training.
+
+    The place stays in the column ``training_position``, so that later steps can keep the order.
+    """
+    rows = documents.drop("training_position").select(F.struct("*").alias("_row"), "doc_id", "source", "text")
+    return (mix_sources(rows).select("_row", "doc_id", F.explode("positions").alias("training_position"))
+            .orderBy(*TRAINING_ORDER).select("_row.*", "training_position"))

@@ -2,7 +2,7 @@
 
 A shard is three files that a training loader can memory-map: ``.ids`` holds the token ids of all
 its documents end to end, in 16 bits each if the vocabulary allows and else in 32, ``.ends`` the number of ids up to the end of each document, ``.docs`` the
-document ids. Shards follow each other in document order; where a shard's first id stands in the
+document ids. Shards follow each other in the order asked for; where a shard's first id stands in the
 whole corpus is the sum of the shards before it.
 """
 
@@ -14,7 +14,7 @@ import sys
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -76,17 +76,18 @@ def encoder(path: str) -> Encoder:
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 2,
-                      shards: int | None = None) -> DataFrame:
+                      shards: int | None = None, order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Encode ``documents`` (``doc_id``, ``text``) into shards under ``folder``; return the shard list.
 
     ``folder`` must be storage that all executors share. Every task writes under a name of its own
     and reports it, so a task that runs twice leaves a file that no list names, never a damaged one.
     The list has a row per shard: ``shard``, ``name``, ``kind`` of integer, ``n_docs``, ``n_tokens`` and ``base``, the number
-    of ids before it. Documents go by ascending id, null first; equal ids by text. A null text is empty.
+    of ids before it. Documents go by the columns ``order``, ascending and null first; equal ones by text. A null text
+    is empty.
     """
     shards = shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-               .repartitionByRange(shards, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", "text")
+    ordered = (documents.select(*dict.fromkeys(["doc_id", *order]), F.coalesce("text", F.lit("")).alias("text"))
+               .repartitionByRange(shards, *order, F.xxhash64("text")).sortWithinPartitions(*order, "text")
                .select("doc_id", "text", F.spark_partition_id().alias("shard")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,14 +153,15 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def token_output(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write the token files of ``documents`` to the shared folder and describe them, read back.
+def token_output(spark: SparkSession, documents: DataFrame, tokenizer: str | None = None,
+                 order: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Write the token files of ``documents``, sorted by ``order``, to the shared folder and describe them, read back.
 
     ``tokenizer`` is the path of a tokenizer file, by default ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = work_folder(spark, "tokens")
-    return read_token_files(write_token_files(documents, tokenizer, folder), folder)
+    return read_token_files(write_token_files(documents, tokenizer, folder, order=order), folder)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

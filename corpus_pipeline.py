@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chandlery.llm.decontaminate import drop_contaminated
-from chandlery.llm.mixing import write_in_training_order
+from chandlery.llm.mixing import TRAINING_ORDER, write_in_training_order
 from chandlery.llm.near_duplicates import keep_one_of_each_group
 from chandlery.llm.quality import keep_good_documents
 from chandlery.llm.shared import settle
@@ -17,8 +17,8 @@ from chandlery.sources import read_table
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files of all documents; returns where each document stands in them."""
-    return token_output(spark, docs)
+    """Token files of all documents in training order; returns where each document stands in them."""
+    return token_output(spark, docs, order=TRAINING_ORDER)
 
 
 # Each function takes (spark, documents so far, folder of tables) and returns the documents it keeps.

@@ -9,7 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
-from chandlery.llm import decontaminate, licenses, mixing, near_duplicates, pii, quality, secrets, tokens
+from chandlery.llm import decontaminate, licenses, mixing, near_duplicates, pii, quality, secrets, shared, tokens
 
 WORDS = "the harbour and a rope of sail anchor in deck wind tide chart keel mast".split()
 
@@ -125,6 +125,16 @@ def test_token_files_round_trip(spark, documents, tmp_path):
         start += len(ids)
 
 
+def test_token_files_keep_the_training_order(spark, documents):
+    import corpus_pipeline
+
+    mixed = shared.settle(mixing.write_in_training_order(spark, documents, ""), "mixed")
+    wanted = [(p, r.doc_id) for r in mixing.mix_sources(documents).collect() for p in r.positions]
+    stored = sorted(corpus_pipeline.write_tokens(spark, mixed, "").collect(), key=lambda r: r.start)
+    ids = [r.doc_id for r in stored]
+    assert ids == [k for _, k in sorted(wanted)] and ids != sorted(ids)
+
+
 def test_contamination_marks_passages_in_the_original(documents, benchmark):
     rows = {r.doc_id: r for r in decontaminate.find_contamination(documents, benchmark).collect()}
     assert {k for k, r in rows.items() if r.contaminated} == {7, 8, 13}
