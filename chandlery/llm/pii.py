@@ -20,9 +20,17 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}(?=([0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
+_WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 _DIGITS = re.compile("[^0-9]+")
 
+# Length of a bank account number by its country code.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
 # Score of a confirmed span, and words before it that raise or lower the score.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.95}
 HINTS = {
@@ -67,6 +75,24 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
             free = domain.end()
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers from left to right, each as long as its country has them.
+
+    Upper-case words and numbers may follow after a space, so every word end is tried; where the country's
+    length is not known, the longest that passes the checksum counts.
+    """
+    free = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < free:
+            continue
+        for end in reversed([e.start() for e in _WORD_END.finditer(text, m.start(), m.end(1))]):
+            number = text[m.start():end].replace(" ", "")
+            if len(number) == IBAN_LENGTHS.get(m[0], max(15, len(number))) and mod97(number):
+                yield m.start(), end
+                free = end
+                break
+
+
 def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     """All spans whose digits pass the check of their kind."""
     if "@" in text:
@@ -81,9 +107,7 @@ def confirmed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= len(_DIGITS.sub("", m[0])) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end()
+    yield from (("iban", *span) for span in ibans(text))
 
 
 def score(text: str, kind: str, start: int, reach: int = 40) -> float:

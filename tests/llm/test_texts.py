@@ -156,6 +156,16 @@ def test_personal_data_spans():
     assert pii.find_spans("9" * 100_000 + "." + "a" * 100_000) == []
 
 
+@pytest.mark.parametrize("text, wanted", [  # sample numbers, made up for the test
+    ("DE89370400440532013000 BIC COBADEFFXXX", ["DE89370400440532013000"]),
+    ("DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32 EUR 100", ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]),
+    ("NR12 DE89370400440532013000 A", ["DE89370400440532013000"]),
+    ("DE89370400440532013000X", []),
+])
+def test_account_numbers_end_where_their_country_says(text, wanted):
+    assert [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"] == wanted
+
+
 def test_licence_templates():
     automaton = licenses.Automaton("under the [terms of the] {2} license")
     accepts = {t: automaton.match(t.encode().split(), 0) for t in (
