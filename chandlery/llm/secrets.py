@@ -30,20 +30,35 @@ FEATURES = ("length", "kind_changes", "case_changes", "digits", "uppers", "disti
 
 
 def candidates(documents: DataFrame, near: int = 3) -> DataFrame:
-    """One row per candidate of each ``text``: ``word``, its place; ``value``; ``before``, the words just before.
+    """One row per candidate of each ``text``: its place, ``value`` and ``before``, the text just before.
 
-    The other columns of ``documents`` stay. Null and empty texts have no candidates; every repeated row and
-    every repeated value counts.
+    ``word`` is the place of the run without white space that holds the value, ``part`` the value's place among
+    the candidates of that run. ``before`` reaches back over ``near`` words, where earlier candidates of the run end
+    a word too; but if a telling word stands between two candidates of a run, as in ``"id":"...","token":"..."``, only what is
+    between them counts for the second. The other columns of ``documents`` stay. Null and empty texts have no
+    candidates; every repeated row and every repeated value counts.
     """
+    def in_word(words: Column, i: Column) -> Column:
+        word, ahead = F.get(words, i), F.least(i, F.lit(near))
+        values, gaps = F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), F.split(word, CANDIDATE, -1)
+        parts = F.struct(values.alias("values"), gaps.alias("gaps"), F.concat(
+            F.slice(words, i - ahead + 1, ahead), F.zip_with(gaps, values, lambda gap, value: F.concat(gap, value))).alias("pieces"))
+
+        def row(found: Column, value: Column, k: Column) -> Column:
+            gap, end = F.get(found["gaps"], k), ahead + k
+            pieces = F.slice(found["pieces"], F.greatest(F.lit(1), end - near + 1), F.least(end, F.lit(near)))
+            alone = (k > 0) & F.lower(gap).rlike(rf"{SECRET_WORDS}|\b({HARMLESS_WORDS})\b")
+            return F.struct(i.cast("long").alias("word"), k.cast("long").alias("part"), value.alias("value"),
+                            F.when(alone, gap).otherwise(F.concat_ws(" ", pieces, gap)).alias("before"))
+
+        return let(parts, lambda found: F.transform(found["values"], lambda value, k: row(found, value, k)))
+
     def found(words: Column) -> Column:
         places = F.filter(F.sequence(F.lit(0), F.size(words)),
                           lambda i: (F.char_length(F.get(words, i)) >= 16) & F.get(words, i).rlike(CANDIDATE))
-        return F.transform(places, lambda i: F.struct(
-            i.cast("long").alias("word"), F.regexp_extract(F.get(words, i), CANDIDATE, 0).alias("value"),
-            F.concat_ws(" ", F.slice(words, F.greatest(F.lit(1), i - near + 1), F.least(i, F.lit(near))),
-                        F.regexp_extract(F.get(words, i), f"^(.*?){CANDIDATE}", 1)).alias("before")))
+        return F.flatten(F.transform(places, lambda i: in_word(words, i)))
 
-    held = [c for c in documents.columns if c not in ("text", "word", "value", "before", "_found")]
+    held = [c for c in documents.columns if c not in ("text", "word", "part", "value", "before", "_found")]
     return (documents.select(*held, let(F.split("text", r"[\x20\x09-\x0D]+"), found).alias("_found"))
             .select(*held, F.inline("_found")))
 
@@ -90,5 +105,5 @@ def document_secrets(documents: DataFrame, labelled: DataFrame) -> DataFrame:
     The values themselves are not repeated in the result, only their digests.
     """
     judged = judge(candidates(documents.select("doc_id", "text", "path")), train(labelled))
-    return judged.select("doc_id", "word", F.char_length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
+    return judged.select("doc_id", "word", "part", F.char_length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
                          "probability", "is_secret")

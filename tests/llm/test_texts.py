@@ -194,3 +194,17 @@ def test_forest_tells_secrets_from_checksums(spark):
     assert sum(r.is_secret == bool(r.label) for r in judged) >= 99
     held = spark.createDataFrame([(1, f'x token = "{finding(1)[0]}" y'), (2, None), (3, "")], "doc_id long, text string")
     assert [(r.doc_id, r.word, r.value) for r in secrets.candidates(held).collect()] == [(1, 3, finding(1)[0])]
+
+
+def test_every_candidate_of_a_run_without_blanks_is_found(spark):
+    # Made-up values: no real credentials.
+    a, b, c = (f"{random.Random(k).getrandbits(128):032x}" for k in range(3))
+    texts = [f'so {{"id":"{a}","token":"{b}"}} end', f"https://x.example/{a}?key={b}", f"one two Bearer {a}.{b}.{c}",
+             f"SERVICE_ACCESS_TOKEN={a}", f'{{"name":"password","x":"{a}","value":"{b}"}}']
+    rows = secrets.candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.word, r.part, r.value, r.before) for r in rows] == [
+        (0, 1, 0, a, 'so {"id":"'), (0, 1, 1, b, '","token":"'),
+        (1, 0, 0, f"example/{a}", "https://x."), (1, 0, 1, b, "?key="),
+        (2, 3, 0, a, "one two Bearer "), (2, 3, 1, b, f"two Bearer {a} ."), (2, 3, 2, c, f"Bearer {a} .{b} ."),
+        (3, 0, 0, "SERVICE_ACCESS_TOKEN=", ""), (3, 0, 1, a, "SERVICE_ACCESS_TOKEN= "),
+        (4, 0, 0, a, '{"name":"password","x":"'), (4, 0, 1, b, f'{{"name":"password","x":"{a} ","value":"')]
