@@ -21,15 +21,48 @@ from chandlery.sources import read_table
 # Short phrases that mark a text as licensed.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices of common licences, by label.
+# Parts that the notices of the MIT family share.
+GRANT = """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+documentation files the software to deal in the software without restriction including without limitation the rights to use
+copy modify merge publish distribute {2} and or sell copies of the software and to permit persons to whom the software is
+furnished to do so"""
+KEEP_NOTICE = """subject to the following conditions the above copyright notice and this permission notice [including the next
+paragraph] shall be included in all copies or substantial portions of the software"""
+NO_WARRANTY = """the software is provided as is without warranty of any kind express or implied including but not limited to the
+warranties of merchantability fitness for a particular purpose and {2} in no event shall {12} be liable for any claim damages or
+other liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or the
+use or other dealings in the software"""
+
+# Notices of common licences, by label; ``|`` stands between the several notices of one licence.
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license [version] 2 0",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-nc-4.0": "[this work is] licensed under [a] [the] [creative commons] cc by nc 4 0 [international] [license]",
-    "cc-by-sa-4.0": "[this work is] licensed under [a] [the] [creative commons] cc by sa 4 0 [international] [license]",
-    "gpl-3.0": "licensed under the [gnu] general public license [as published by the free software foundation] [either] version 3",
+    "bsd": """redistribution and use in source and binary forms with or without modification are permitted provided that the
+        following conditions are met [{1}] redistributions of source code must retain the above copyright notice this list of
+        conditions and the following disclaimer [{1}] redistributions in binary form must reproduce the above copyright notice
+        this list of conditions and the following disclaimer in the documentation and or other materials provided with the
+        distribution [[{1}] all advertising materials mentioning features or use of this software must display the following
+        {1} this product includes software developed by {20}] [[{1}] neither the name of {12} nor the names of {4} may be used
+        to endorse or promote products derived from this software without specific prior written permission] this software is
+        provided by {12} as is and any express or implied warranties including but not limited to the implied warranties of
+        merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct
+        indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute
+        goods or services loss of use data or profits or business interruption however caused and on any theory of liability
+        whether in contract strict liability or tort including negligence or otherwise arising in any way out of the use of this
+        software even if advised of the possibility of such damage""",
+    "cc-by-nc-4.0": """[this work is] licensed under [a] [the] [creative commons] cc by nc 4 0 [international] [license]
+        | licensed under [a] [the] creative commons attribution noncommercial 4 0 [international] [license]
+        | licensed under [a] [the] creative commons attribution non commercial 4 0 [international] [license]""",
+    "cc-by-sa-4.0": """[this work is] licensed under [a] [the] [creative commons] cc by sa 4 0 [international] [license]
+        | licensed under [a] [the] creative commons attribution sharealike 4 0 [international] [license]
+        | licensed under [a] [the] creative commons attribution share alike 4 0 [international] [license]""",
+    "gpl-3.0": """licensed under the [gnu] general public license [as published by the free software foundation] [either] version 3
+        | redistribute {3} and or modify {3} under the terms of the gnu general public license as published by the free software
+        foundation [either] version 3 [of the license] [or at your option any later version]
+        | redistribute {3} and or modify {3} under the terms of the gnu general public license version 3""",
+    "json": f"{GRANT} {KEEP_NOTICE} the software shall be used for good not evil {NO_WARRANTY}",
     "mit": "[released] [licensed] [distributed] under the [terms of the] mit license",
-    "mit-text": "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mit-0": f"{GRANT} {NO_WARRANTY}",
+    "mit-text": f"{GRANT} {KEEP_NOTICE} {NO_WARRANTY}",
     "mpl-2.0": "subject to the terms of the mozilla public license v 2 0",
     "named-licence": "licensed by {4} under the {3} license",
 }
@@ -129,7 +162,7 @@ def scan_licences(documents: DataFrame, phrases: dict[str, str] = PHRASES, templ
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         short = [(label, Automaton(phrase)) for phrase, label in phrases.items()]
-        long = [(label, Automaton(template)) for label, template in templates.items()]
+        long = [(label, Automaton(template)) for label, several in templates.items() for template in several.split("|")]
         for batch in batches:
             rows = []
             for value in batch.column(text):

@@ -181,6 +181,46 @@ def test_licence_labels(documents):
     assert (found.base_labels, found.labels, found.score) == (["reserved"], ["mit", "reserved"], 1.0)
 
 
+def test_licence_notices_count_as_a_whole(spark):
+    grant = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+        persons to whom the Software is furnished to do so"""
+    notice = """, subject to the following conditions: The above copyright notice and this permission notice shall be included in
+        all copies or substantial portions of the Software."""
+    warranty = """ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+        THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+        COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+        OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    gpl = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later
+        version."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution.{}
+        THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+        INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+        DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+        SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+        LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+        CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+        SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+    third = """
+        3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission."""
+    cases = [(grant + notice + warranty, ["mit-text"]), (grant + "." + warranty, ["mit-0"]),
+             (grant + notice + " The Software shall be used for Good, not Evil." + warranty, ["json"]), (grant, []),
+             (gpl.format(3), ["gpl", "gpl-3.0"]), (gpl.format(2), ["gpl"]),
+             (bsd.format(""), ["bsd"]), (bsd.format(third), ["bsd"]), (bsd.format(" 3. Not for use at sea."), []),
+             ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", ["cc-by-sa-4.0"])]
+    texts = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.licence.labels for r in licenses.scan_licences(texts).collect()}
+    assert [found[k] for k in range(len(cases))] == [labels for _, labels in cases]
+
+
 def test_forest_tells_secrets_from_checksums(spark):
     # Made-up values: no real credentials.
     def finding(k):
