@@ -153,21 +153,23 @@ def minhash_signatures(pairs: DataFrame, num_hashes: int = 64) -> DataFrame:
 def approx_similar_products(pairs: DataFrame, min_similarity: float = 0.3, missed: float = 0.02) -> DataFrame:
     """Approximate cosine neighbours from MinHash signatures with LSH banding.
 
-    Products whose signatures agree on a whole band of two components become
-    candidates; there are so many bands that two products of cosine
-    ``min_similarity``, one with three times the other's buyers, miss each
-    other with probability ``missed`` (more even counts do so less often). The Jaccard estimate is the share of equal components, converted to cosine
+    Products whose signatures agree in one of the banded components become
+    candidates. Two products of cosine ``min_similarity`` have a Jaccard of at
+    least its square, which they reach when all buyers of one also bought the
+    other; there are so many bands that even such a pair is missed with
+    probability ``missed`` only. Bands of one component need the fewest hashes
+    for that, and their buckets hold no more than one customer's products.
+    The Jaccard estimate is the share of equal components, enough of them for a
+    standard error of a sixth at the lowest Jaccard, converted to cosine
     with the exact buyer counts: cos = J (|A| + |B|) / ((1 + J) sqrt(|A| |B|)).
     A pair is kept if its cosine may reach ``min_similarity``, that is with the
     Jaccard estimate two standard errors up, so some pairs lie a little below.
     """
-    rows, wanted = 2, min_similarity * 3 ** 0.5 / (4 - min_similarity * 3 ** 0.5)
-    bands = math.ceil(math.log(missed) / math.log(1 - wanted ** rows))
-    num_hashes = bands * rows
+    lowest = min_similarity ** 2
+    bands = math.ceil(math.log(missed) / math.log(1 - lowest)) if lowest < 1 else 1
+    num_hashes = max(64, bands, math.ceil(36 * (1 - lowest) / lowest))
     sig = minhash_signatures(pairs, num_hashes)
-    banded = sig.select("product_id", F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
+    banded = sig.select("product_id", F.posexplode(F.slice("sig", 1, bands)).alias("band", "bucket"))
     a = banded.select("band", "bucket", F.col("product_id").alias("pa"))
     b = banded.select("band", "bucket", F.col("product_id").alias("pb"))
     cand = a.join(b, ["band", "bucket"]).where(F.col("pa") < F.col("pb")).select("pa", "pb").distinct()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from chandlery.operators.recommend import approx_similar_products
 from chandlery.plans import quality, recommend, sales
 
 
@@ -46,3 +47,11 @@ def test_approx_similarity_finds_true_neighbours(spark, sf001):
     assert sum(pair in found for pair in wanted) >= 0.9 * len(wanted)
     errors = sorted(abs(estimate - exact.get(pair, 0)) for pair, estimate in found.items())
     assert errors[len(errors) // 2] < 0.1
+
+
+def test_approx_similarity_finds_uneven_pairs(spark):
+    # Product pairs of a niche product and a bestseller with eleven times its buyers, who include all of the niche's.
+    pairs = spark.range(200 * 110).selectExpr("id as customer_id", "explode(if(id % 110 < 10, array(0, 1), array(0))) as side",
+                                              "int(id / 110) * 2 + side as product_id")
+    found = approx_similar_products(pairs.select("customer_id", "product_id"), min_similarity=0.3)
+    assert found.where("product_id % 2 = 0 and other_id = product_id + 1").count() >= 0.93 * 200
