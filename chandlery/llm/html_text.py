@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -127,10 +128,11 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
 def features(elements: list[Element]) -> np.ndarray:
     """A row of ``FEATURES`` for each element."""
     total, rows = max(1, elements[0].chars), []
+    alike = Counter((e.parent, e.tag) for e in elements)
     for e in elements:
         family = elements[e.parent].children if e.parent >= 0 else []
         rows.append((*(e.tag in group for group in TAG_GROUPS), e.content, e.other, e.in_content, e.in_other, e.depth,
-                     e.place / max(1, len(family)), len(family), sum(elements[k].tag == e.tag for k in family[:50]),
+                     e.place / max(1, len(family)), len(family), alike[e.parent, e.tag] if family else 0,
                      np.log1p(e.chars), e.chars / total, e.linked / max(1, e.chars), e.blocks,
                      e.sentences / max(1, e.chars), e.chars / max(1, e.blocks)))
     return np.array(rows, np.float32)

@@ -53,6 +53,12 @@ def test_main_text_of_unseen_pages(spark):
     assert {(r.html, r.text) for r in rows} == {*unseen, (None, ""), ("", "")}
 
 
+def test_all_siblings_count_as_alike():
+    elements, _ = html_text.parse("<p>a</p>" * 60 + "<div>b</div>" * 2)
+    alike = html_text.features(elements)[:, html_text.FEATURES.index("alike")]
+    assert alike.tolist() == [0] + [60] * 60 + [2] * 2
+
+
 def test_nothing_is_kept_inside_a_rejected_element():
     elements, _ = html_text.parse("<div><p>a</p></div><div>b</div>")
     assert html_text.decode(elements, np.array([0, -9, 3, 2])).tolist() == [True, False, False, True]
