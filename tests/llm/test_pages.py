@@ -63,3 +63,12 @@ def test_nothing_is_kept_inside_a_rejected_element():
     elements, _ = html_text.parse("<div><p>a</p></div><div>b</div>")
     assert html_text.decode(elements, np.array([0, -9, 3, 2])).tolist() == [True, False, False, True]
     assert html_text.decode(elements, np.array([0, -1, 3, 2])).tolist() == [True, True, True, True]
+
+
+@pytest.mark.parametrize("inside, shown", [
+    ('<svg-icon name="x"></svg-icon>', []), ("<svg/>", []), ('<svg class="a>b" />', []), ("<svg><path d='M1'/><text>no</text></svg>", []),
+    ("<select-box>in</select-box>", ["in"]), ("<title-bar>in</title-bar>", ["in"]), ("<SELECT ><option>no</select>", []),
+])
+def test_text_after_embedded_elements_is_kept(inside, shown):
+    _, blocks = html_text.parse(f"<article><p>one</p>{inside}<p>two</p></article>")
+    assert [text for _, text in blocks] == ["one", *shown, "two"]
