@@ -124,3 +124,29 @@ def seasonal_trend_backtest(filled: DataFrame, keys: list[str], test_months=DEFA
     return (test.join(fit.where(F.col("n_train") >= 2), keys, "left").join(seasonal, [*keys, "moy"], "left")
             .select(*keys, "month", pred.alias("forecast"), F.col("quantity").alias("actual"),
                     F.abs(pred - F.col("quantity")).alias("abs_error")))
+
+
+def select_method(series: DataFrame, keys: list[str], as_of: str, window: int = 3, test_months: int = 12) -> DataFrame:
+    """Forecast month ``as_of`` per series with whichever of two methods erred less in the months before it.
+
+    ``moving_average`` is the mean of the ``window`` months before, ``last_year`` the quantity of the same month a year
+    earlier; a forecast that needs a month before the series' first is null. Errors are compared over those of the
+    last ``test_months`` months for which both methods have a forecast, rounded to 6 decimals; the moving
+    average wins ties and series without such a month. ``series`` holds months before ``as_of`` only.
+    """
+    filled = fill_gaps(series, keys, as_of)
+    ordered = Window.partitionBy(*keys).orderBy("month")
+    before = ordered.rowsBetween(-window, -1)
+    now = F.col("month") == _date(as_of)
+    methods = {"moving_average": F.when(F.count("quantity").over(before) == window, F.avg("quantity").over(before)),
+               "last_year": F.lag("quantity", 12).over(ordered).cast("double")}
+    both = filled.withColumns(methods).where(F.col("month") >= F.add_months(_date(as_of), -test_months))
+    tested = ~now & F.col("moving_average").isNotNull() & F.col("last_year").isNotNull()
+    scores = both.groupBy(*keys).agg(
+        F.count_if(tested).alias("test_months"),
+        *(F.avg(F.when(tested, F.abs(F.col(m) - F.col("quantity")))).alias(f"mae_{m}") for m in methods),
+        *(F.max(F.when(now, F.col(m))).alias(m) for m in methods))
+    better = F.coalesce(F.round("mae_last_year", 6) < F.round("mae_moving_average", 6), F.lit(False))
+    return scores.select(*keys, "test_months", "mae_moving_average", "mae_last_year",
+                         F.when(better, "last_year").otherwise("moving_average").alias("method"), _date(as_of).alias("month"),
+                         F.when(better, F.col("last_year")).otherwise(F.col("moving_average")).alias("forecast"))

@@ -14,7 +14,10 @@ small-catalogue report.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,19 +108,112 @@ def resolve_product_name(buyer_counts: DataFrame) -> DataFrame:
             .select("product_name", "product_id", "buyers", "candidates"))
 
 
-def customer_recommendations(pairs: DataFrame, similarity: DataFrame, k: int = 5) -> DataFrame:
-    """Per customer, the k unbought products with the highest summed similarity to what they bought."""
-    bought = pairs.select("customer_id", F.col("product_id").alias("item"))
-    sim = similarity.select(F.col("product_id").alias("item"), F.col("other_id").alias("product_id"), "similarity")
-    scores = (bought.join(sim, "item").groupBy("customer_id", "product_id")
-              .agg(F.sum("similarity").alias("score")))
-    owned = pairs.select("customer_id", "product_id")
-    fresh = scores.join(owned, ["customer_id", "product_id"], "left_anti").where(F.col("score") > 0)
-    w = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", 6)), F.asc("product_id"))
-    return (fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+def _cells(row: np.ndarray, ids: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ids that occur in the sorted ``columns``."""
+    place = np.minimum(np.searchsorted(columns, ids), len(columns) - 1)
+    known = columns[place] == ids
+    return row[known], place[known]
+
+
+def _scores(bought: pa.Table, near: pa.Table, k: int) -> pa.Table:
+    """The best ``k`` products of one block for one group of customers, by a product of two matrices."""
+    items, others = (np.unique(near[c].to_numpy()) for c in ("item", "other_id"))
+    similarity = np.zeros((len(items), len(others)))
+    similarity[np.searchsorted(items, near["item"]), np.searchsorted(others, near["other_id"])] = near["similarity"]
+    customers, row = np.unique(bought["customer_id"].to_numpy(), return_inverse=True)
+    order = np.argsort(row, kind="stable")
+    row, product = row[order], bought["product_id"].to_numpy()[order]
+    found = []
+    step = max(1, 4_000_000 // max(1, len(items), len(others)))
+    for first in range(0, len(customers) if len(others) else 0, step):
+        mine = slice(*np.searchsorted(row, [first, first + step]))
+        at, ids = row[mine] - first, product[mine]
+        basket = np.zeros((min(step, len(customers) - first), len(items)))
+        basket[_cells(at, ids, items)] = 1
+        score = basket @ similarity
+        score[_cells(at, ids, others)] = 0  # bought already
+        rounded = np.floor(score * 1e6 + 0.5)
+        best = np.argsort(np.where(score > 0, -rounded, np.inf), axis=1, kind="stable")[:, :k]
+        who = np.repeat(np.arange(len(score)), best.shape[1])
+        best = best.ravel()
+        kept = score[who, best] > 0
+        who, best = who[kept], best[kept]
+        found.append((customers[first + who], others[best], score[who, best], rounded[who, best]))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [[]] * 4
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.float64(), pa.float64()))],
+                                ["customer_id", "product_id", "score", "rounded"])
+
+
+def customer_recommendations(pairs: DataFrame, similarity: DataFrame, k: int = 5, group_pairs: int = 100_000,
+                             block_cells: int = 4_000_000) -> DataFrame:
+    """Per customer, the k unbought products with the highest summed similarity to what they bought.
+
+    Customers are dealt into groups of about ``group_pairs`` purchases and products into blocks for which the
+    similarity matrix has about ``block_cells`` cells. Each task multiplies one group by one block and passes on
+    its best k per customer, so the scores of all customers and products never exist as rows. Similarities are
+    repeated per group, not per purchase. A customer has at most one pair per product, so none outgrows a task.
+    """
+    pairs = pairs.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    n_pairs, n_products = pairs.agg(F.count("*"), F.approx_count_distinct("product_id")).first()
+    groups, blocks = max(1, -(-n_pairs // group_pairs)), max(1, -(-n_products ** 2 // block_cells))
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def share(column: str, n: int):
+        return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+
+    bought = pairs.select(F.col("customer_id").cast("long"), F.col("product_id").cast("int"), share("customer_id", groups).alias("part"),
+                          every(blocks).alias("block"))
+    near = similarity.select(F.col("product_id").alias("item"), "other_id", "similarity", share("other_id", blocks).alias("block"),
+                             every(groups).alias("part"))
+    keys = ["part", "block"]
+    best = bought.groupBy(*keys).cogroup(near.groupBy(*keys)).applyInArrow(
+        lambda left, right: _scores(left, right, k), "customer_id long, product_id int, score double, rounded double")
+    w = Window.partitionBy("customer_id").orderBy(F.desc("rounded"), F.asc("product_id"))
+    return (best.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("customer_id", "rank", "product_id", "score"))
 
 
+def popular_recommendations(pairs: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
+    """Per customer, the k products with most buyers that they lack, ties to the smaller id.
+
+    The ranking of all products is one array, bounded by the catalogue. Of it a customer needs only the
+    first k more than they own.
+    """
+    counts = pairs.groupBy("product_id").agg((-F.count("*")).alias("n"))
+    ranking = counts.agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "product_id"))), lambda s: s["product_id"])).scalar()
+    owned = (pairs.join(customers, "customer_id", "left_semi").groupBy("customer_id")
+             .agg(F.collect_set("product_id").alias("owned")).withColumn("ranking", ranking))
+    head = F.slice("ranking", F.lit(1), F.size("owned") + k)
+    return owned.select("customer_id", F.explode(F.slice(F.array_except(head, "owned"), 1, k)).alias("product_id"))
+
+
+def recommendation_backtest(before: DataFrame, after: DataFrame, recommend: dict) -> DataFrame:
+    """Score recommendation methods on purchases they have not seen; always one row per method.
+
+    ``before`` and ``after`` are customer-product pairs of two periods. Targets are the products a customer bought
+    only afterwards; customers with a pair before and a target take part. Each function in ``recommend``
+    gets the earlier pairs and these customers and returns ``customer_id`` and ``product_id``.
+    """
+    both = ["customer_id", "product_id"]
+    targets = (after.select(*both).distinct().join(before.select(*both), both, "left_anti")
+               .join(before.select("customer_id").distinct(), "customer_id", "left_semi"))
+    customers = targets.select("customer_id").distinct()
+    n_customers, n_targets = customers.agg(F.count("*")).scalar(), targets.agg(F.count("*")).scalar()
+    rows = []
+    for method, function in recommend.items():
+        given = function(before, customers).select(*both)
+        counts = given.join(targets.withColumn("hit", F.lit(True)), both, "left").agg(
+            F.count("*").alias("recommended"), F.count("hit").alias("hits"),
+            F.count_distinct(F.when(F.col("hit"), F.col("customer_id"))).alias("customers_hit"))
+        rows.append(counts.select(F.lit(method).alias("method"), n_customers.alias("customers"), n_targets.alias("targets"),
+                                  "recommended", "hits", "customers_hit"))
+    return reduce(DataFrame.unionByName, rows).withColumns({
+        "hit_rate": F.try_divide("customers_hit", "customers"), "precision_at_k": F.try_divide("hits", "recommended"),
+        "recall_at_k": F.try_divide("hits", "targets")})
+
+
 def unsold_products(products: DataFrame, variants: DataFrame, sold: DataFrame) -> DataFrame:
     """Catalogue products with no sales line, with their number of variants."""
     counts = variants.groupBy(F.col("product_id").alias("id")).agg(F.count("*").alias("variants"))

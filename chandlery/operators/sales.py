@@ -136,6 +136,29 @@ def customer_acquisition_by_month(orders: DataFrame) -> DataFrame:
                     "orders", "revenue"))
 
 
+def customer_retention_cohorts(orders: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each month since, and for how much.
+
+    Every cohort has a row for each month through the last one with any order, also if nobody returned. Orders
+    are reduced per customer and month first, so a customer with very many orders stays small.
+    """
+    per = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", month_start("placed_at").alias("month"))
+           .agg(F.sum("total").alias("rev")))
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    active = (per.withColumn("cohort_month", cohort).groupBy("cohort_month", "month")
+              .agg(F.count("*").alias("active_customers"), F.sum("rev").alias("revenue")))
+    last = per.agg(F.max("month")).scalar()
+    grid = (active.where(F.col("month") == F.col("cohort_month"))
+            .select("cohort_month", F.col("active_customers").alias("cohort_customers"), last.alias("last"))
+            .select("cohort_month", "cohort_customers",
+                    F.explode(F.sequence("cohort_month", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    active_customers = F.coalesce("active_customers", F.lit(0).cast("long"))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"), "cohort_customers",
+        active_customers.alias("active_customers"), (active_customers / F.col("cohort_customers")).alias("retention"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,4)").alias("revenue"))
+
+
 def salesperson_performance(orders: DataFrame) -> DataFrame:
     """Orders, revenue, ticket, customers and store share per salesperson and year."""
     return (orders.where(F.col("salesperson_id").isNotNull())

@@ -83,3 +83,35 @@ def stock_cover_days(movements: DataFrame, as_of: str = "2026-07-01 00:00:00", d
                     F.when(F.col("daily_rate") == 0, None)
                     .when(F.col("on_hand") <= 0, 0.0)
                     .otherwise(F.col("on_hand").cast("double") / F.col("daily_rate")).alias("cover_days")))
+
+
+def stock_valuation(levels: DataFrame, movements: DataFrame, variants: DataFrame, products: DataFrame, categories: DataFrame,
+                    locations: DataFrame) -> DataFrame:
+    """Stock on hand at current cost price per location and category.
+
+    ``levels`` are counted quantities (``product_variant_id``, ``location_id``, ``quantity``, ``counted_at`` and
+    ``export_id``); per variant and location the latest count opens the balance, ties to the greater
+    ``export_id``, and later movements are added to it. Without a count all movements add up from zero.
+    Stock of variants, products or categories that don't exist is left out.
+    """
+    pair = ["product_variant_id", "location_id"]
+    opening = (levels.dropna(subset=[*pair, "quantity", "counted_at"]).groupBy(*pair)
+               .agg(F.max(F.struct("counted_at", "export_id", "quantity")).alias("last"))
+               .select(*pair, "last.counted_at", "last.quantity"))
+    later = F.col("counted_at").isNull() | (F.col("occurred_at") > F.col("counted_at"))
+    moved = (movements.select(*pair, F.col("quantity").alias("moved"), "occurred_at")
+             .join(opening.select(*pair, "counted_at"), pair, "left")
+             .groupBy(*pair).agg(F.sum(F.when(later, F.col("moved"))).alias("moved")))
+    zero = F.lit(0).cast("decimal(19,4)")
+    held = opening.join(moved, pair, "full").select(*pair, F.col("counted_at").isNull().alias("uncounted"), (
+        F.coalesce(F.col("quantity").cast("decimal(19,4)"), zero) + F.coalesce(F.col("moved").cast("decimal(19,4)"), zero))
+        .cast("decimal(19,4)").alias("on_hand"))
+    cost = variants.select(F.col("id").alias("product_variant_id"), "product_id", "cost_price")
+    category = products.select(F.col("id").alias("product_id"), "category_id").join(
+        categories.select(F.col("id").alias("category_id"), F.col("name").alias("category_name")), "category_id")
+    places = locations.select(F.col("id").alias("location_id"), F.col("name").alias("location_name"))
+    return (held.join(cost.join(category, "product_id"), "product_variant_id").join(places, "location_id", "left")
+            .groupBy("location_id", "location_name", "category_id", "category_name")
+            .agg(F.count("*").alias("variants"), F.count_if("uncounted").alias("without_opening"),
+                 F.sum("on_hand").cast("decimal(38,4)").alias("on_hand"),
+                 F.sum(F.col("on_hand") * F.col("cost_price")).cast("decimal(38,8)").alias("stock_value")))

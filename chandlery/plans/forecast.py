@@ -92,3 +92,10 @@ def seasonal_demand_forecast(spark: SparkSession, base_dir: str,
     last = max(test_months)
     series = ops.monthly_demand(Erp(spark, base_dir).sold, NAME_KEY, before=ops.month_after(last))
     return ops.seasonal_trend_backtest(ops.fill_gaps(series, NAME_KEY, last), NAME_KEY, test_months)
+
+
+def demand_method_selection(spark: SparkSession, base_dir: str, as_of: str = "2026-07-01",
+                            publish_result: bool | None = None) -> DataFrame:
+    """Next month's forecast for every product name by the method that predicted its last year best."""
+    series = ops.monthly_demand(Erp(spark, base_dir).sold, NAME_KEY, before=as_of)
+    return publish(ops.select_method(series, NAME_KEY, as_of), "demand_method_selection", publish_result)

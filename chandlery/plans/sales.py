@@ -102,6 +102,11 @@ def customer_acquisition_by_month(spark: SparkSession, base_dir: str) -> DataFra
     return ops.customer_acquisition_by_month(Erp(spark, base_dir).orders)
 
 
+def customer_retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many customers of each starting month buy again in every later month."""
+    return ops.customer_retention_cohorts(Erp(spark, base_dir).orders)
+
+
 def salesperson_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, revenue, ticket, customers and store share per salesperson and year."""
     return ops.salesperson_performance(Erp(spark, base_dir).orders)

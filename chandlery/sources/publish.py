@@ -55,17 +55,22 @@ def latest_version(spark: SparkSession, group_dir: str) -> str | None:
     return row["v"] if row else None
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], group: str,
-                   root: str | None = None) -> str:
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], group: str, root: str | None = None,
+                   rows: dict[str, int] | None = None) -> str:
     """Write every table of ``tables`` into one new version of ``group``, then commit it.
 
     Returns the committed version. If any write fails the commit is never made
-    and readers keep seeing the previous version.
+    and readers keep seeing the previous version. The same holds if a written
+    table has another number of rows than ``rows`` says.
     """
     group_dir = f"{(root or warehouse_dir(spark)).rstrip('/')}/{group}"
     version = new_version()
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{group_dir}/{version}/{name}")
+    for name, wanted in (rows or {}).items():
+        written = spark.read.schema(tables[name].schema).parquet(f"{group_dir}/{version}/{name}").count()
+        if written != wanted:
+            raise RuntimeError(f"{group}: {written} of {wanted} rows of {name} were written, nothing is published")
     _commit(spark, group_dir, version, sorted(tables))
     return version
 
