@@ -1,82 +1,146 @@
-"""A persistent table kept current by upserts, with a record of what has been applied.
+"""Persistent tables kept current by batches, of which a commit rewrites only the parts that it touches.
 
-Each commit writes the whole new table state and a one-row progress record
-(the last applied batch) into a new version folder and then a commit marker
-(see ``publish``). A stop before the marker leaves the previous state current.
-Re-applying rows that are already there changes nothing because the upsert
-keeps, per key, the row with the greatest version column.
+A table is cut into parts, by default by a hash of its key. A commit writes new files for the touched parts and
+then a marker that lists the files of every part and the batches it holds; files of other parts stay as they are.
+Readers follow the newest marker, so a stop before it leaves the previous state current, and nothing is changed in
+place. Re-applying rows that are already there changes nothing, because the newest version of a key wins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chandlery.operators.versions import latest_per_key
-from chandlery.sources.publish import publish_tables, read_published
+from chandlery.sources.publish import new_version
 
+_MARKER = "version string, batches array<string>, last_batch string, schema string, files array<struct<part: int, folder: string>>"
 
-class UpsertTable:
-    """Table at ``root/name`` whose rows are upserted by ``key`` keeping the greatest ``version_col``."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, key: str = "id", version_col: str = "updated_at"):
-        self.spark, self.root, self.name = spark, root, name
-        self.key, self.version_col = key, version_col
+class PartTable:
+    """Table at ``root/name``; ``part`` gives the part of a row as an integer, by default one of ``parts`` by ``keys``.
+
+    The number of parts may change between commits only if the table is written anew, so choose it for the size
+    that the table will reach.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str], parts: int = 16, part: Column | None = None):
+        self.spark, self.folder, self.keys = spark, f"{root.rstrip('/')}/{name}", keys
+        self.part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int") if part is None else part
+
+    def _markers(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_MARKER).json(f"{self.folder}/_commits/*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def _newest(self) -> Row | None:
+        markers = self._markers()
+        return None if markers is None else markers.orderBy(F.desc("version")).first()
 
-    def current(self) -> DataFrame | None:
-        return read_published(self.spark, self.name, "table", self.root)
+    def current(self, parts: set[int] | None = None) -> DataFrame | None:
+        """The table, or only some of its parts; None before the first commit."""
+        marker = self._newest()
+        if marker is None:
+            return None
+        schema = StructType.fromJson(json.loads(marker["schema"]))
+        folders = [f"{self.folder}/{f['folder']}" for f in marker["files"] if parts is None or f["part"] in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def progress(self) -> str | None:
-        """The last recorded batch marker, or None before the first commit."""
-        p = read_published(self.spark, self.name, "_progress", self.root)
-        row = p.first() if p is not None else None
-        return row["last_batch"] if row else None
+        """The greatest recorded batch, or None before the first commit."""
+        marker = self._newest()
+        return marker["last_batch"] if marker else None
+
+    def batches(self) -> set[str]:
+        """Every batch that a commit recorded."""
+        markers = self._markers()
+        return set() if markers is None else {r[0] for r in markers.select(F.explode("batches")).distinct().collect()}
+
+    def _stored(self, rows: DataFrame, folder: str, by_part: bool) -> tuple[DataFrame, set[int]]:
+        """Write rows, with files of their own for each part if ``by_part``; returns them read back, and the parts."""
+        rows = rows.withColumn("_part", self.part)
+        if by_part:
+            rows.hint("rebalance", F.col("_part")).write.mode("errorifexists").partitionBy("_part").parquet(folder)
+        else:
+            rows.write.mode("errorifexists").parquet(folder)
+        back = self.spark.read.schema(rows.schema).parquet(folder)
+        return back.drop("_part"), {r[0] for r in back.select("_part").distinct().collect()}
 
-    def upsert(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Apply ``rows`` as batch ``batch`` (a sortable marker) and commit; returns the new state.
+    def apply(self, rows: DataFrame, batches: list[str], change: Callable[[DataFrame | None, DataFrame], DataFrame],
+              append: bool = False) -> DataFrame:
+        """Commit ``change(stored, rows)`` as the new content of all parts that ``rows`` touch; returns the table.
 
-        The newest version of a key wins, so batches may come late, out of order or twice.
+        ``stored`` are the present rows of these parts, None before the first commit. With ``append`` the result is
+        added to them instead.
         """
-        batch = max(batch, self.progress() or batch)
-        target = self.current()
-        merged = rows if target is None else target.unionByName(rows.select(*target.columns))
-        state = latest_per_key(merged, self.key, self.version_col)
-        marker = self.spark.createDataFrame([(batch,)], "last_batch string")
-        publish_tables(self.spark, {"table": state, "_progress": marker}, self.name, self.root)
+        version, marker, touched = new_version(), self._newest(), set()
+        if marker:
+            rows, touched = self._stored(rows, f"{self.folder}/{version}/batch", by_part=False)
+        state = change(self.current(touched) if marker else None, rows)
+        _, written = self._stored(state, f"{self.folder}/{version}/table", by_part=True)
+        files = [tuple(f) for f in (marker["files"] if marker else []) if append or f["part"] not in touched]
+        files += [(part, f"{version}/table/_part={part}") for part in sorted(written)]
+        last = max([*batches, *filter(None, [marker and marker["last_batch"]])])
+        self.spark.createDataFrame([(version, batches, last, state.schema.json(), files)], _MARKER).coalesce(1).write.mode(
+            "errorifexists").json(f"{self.folder}/_commits/{version}")
         return self.current()
 
 
-class MergeTable:
-    """Table at ``root/name`` keyed by ``keys`` whose rows are replaced by newer aggregates of the same key."""
+class UpsertTable(PartTable):
+    """Table whose rows are upserted by ``key``, keeping the greatest ``version_col``."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, keys: list[str]):
-        self.spark, self.root, self.name, self.keys = spark, root, name, keys
+    def __init__(self, spark: SparkSession, root: str, name: str, key: str = "id", version_col: str = "updated_at", parts: int = 16):
+        super().__init__(spark, root, name, [key], parts)
+        self.key, self.version_col = key, version_col
 
-    def current(self) -> DataFrame | None:
-        return read_published(self.spark, self.name, "table", self.root)
+    def upsert(self, rows: DataFrame, *batches: str) -> DataFrame:
+        """Apply ``rows`` and record their ``batches`` (sortable markers); returns the new state.
 
-    def progress(self) -> str | None:
-        p = read_published(self.spark, self.name, "_progress", self.root)
-        row = p.first() if p is not None else None
-        return row["last_batch"] if row else None
+        The newest version of a key wins, so batches may come late, out of order or twice.
+        """
+        def newest(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+            both = new if stored is None else stored.unionByName(new.select(*stored.columns))
+            return latest_per_key(both, self.key, self.version_col)
 
-    def merge(self, rows: DataFrame, batch: str, combine=None) -> None:
-        """Replace (or, with ``combine``, fold into) the stored rows of the keys in ``rows``; commit as ``batch``."""
+        return self.apply(rows, list(batches), newest)
+
+    def append(self, rows: DataFrame, batch: str) -> DataFrame:
+        """Add the rows whose key is new, one per key, in files of their own; a recorded batch is skipped."""
+        if batch in self.batches():
+            return self.current()
+
+        def unknown(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+            fresh = new.dropDuplicates([self.key])
+            return fresh if stored is None else fresh.join(stored.select(self.key), self.key, "left_anti").select(*stored.columns)
+
+        return self.apply(rows, [batch], unknown, append=True)
+
+
+class MergeTable(PartTable):
+    """Table keyed by ``keys`` whose rows are replaced by newer aggregates of the same key."""
+
+    def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+        """Replace (or, with ``combine``, fold into) the stored rows of the keys in ``rows``; a batch is applied once, in order."""
         last = self.progress()
         if last is not None and batch <= last:
             return
-        target = self.current()
-        if target is None:
-            state = rows
-        elif combine is None:
-            state = target.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        else:
-            state = combine(target, rows)
-        marker = self.spark.createDataFrame([(batch,)], "last_batch string")
-        publish_tables(self.spark, {"table": state, "_progress": marker}, self.name, self.root)
+
+        def replaced(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+            if combine is not None:
+                return combine(new.limit(0) if stored is None else stored, new)
+            return new if stored is None else stored.join(new.select(*self.keys), self.keys, "left_anti").unionByName(new)
+
+        self.apply(rows, [batch], replaced)
 
 
 def batch_marker(n: int) -> str:
     """Sortable marker of a numbered micro-batch."""
     return f"{n:012d}"
-
-

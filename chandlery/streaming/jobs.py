@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chandlery.functions import code_value
 from chandlery.functions.calendar import wall_hour
 from chandlery.operators.versions import latest_per_key
+from chandlery.plans.merges import order_changes
 from chandlery.sources.publish import new_version, warehouse_dir
 from chandlery.sources.tables import table_path
 from chandlery.sources.upsert import MergeTable, UpsertTable, batch_marker
@@ -56,18 +57,14 @@ def stream_payment_dedup(spark: SparkSession, base_dir: str, root: str | None =
     """Land the payment stream exactly once per payment id, dropping replayed notifications.
 
     The landed table itself is the deduplication index: each micro-batch keeps
-    its first row per id and only ids not landed yet are added, so no
-    unbounded streaming state is kept.
+    its first row per id and only ids not landed yet are appended, so no
+    unbounded streaming state is kept and landed files stay as they are.
     """
     folder = _folder(spark, "payment_dedup", root)
     target = UpsertTable(spark, folder, "payments", "id", "updated_at")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["id"])
-        landed = target.current()
-        if landed is not None:
-            fresh = fresh.join(landed.select("id"), "id", "left_anti")
-        target.upsert(fresh, batch_marker(batch_id))
+        target.append(batch, batch_marker(batch_id))
 
     _run(read_stream(spark, base_dir, "payments").writeStream.foreachBatch(apply), f"{folder}/_checkpoint")
     return target.current()
@@ -94,10 +91,11 @@ def stream_stock_balance(spark: SparkSession, base_dir: str, root: str | None =
     return target.current()
 
 
-def _hourly(orders: DataFrame, sign: int) -> DataFrame:
-    return (orders.groupBy(wall_hour("placed_at").alias("window_start"),
-                           code_value("channel").alias("channel"))
-            .agg((F.count("*") * sign).alias("orders"), (F.sum("total") * sign).cast("decimal(38,4)").alias("revenue")))
+def hourly_revenue(orders: DataFrame) -> DataFrame:
+    """Orders and revenue per placement hour and channel; a column ``sign`` of 1 or -1 adds or takes out an order."""
+    sign = F.col("sign") if "sign" in orders.columns else F.lit(1)
+    return (orders.groupBy(wall_hour("placed_at").alias("window_start"), code_value("channel").alias("channel"))
+            .agg(F.sum(sign).alias("orders"), F.sum(F.col("total") * sign).cast("decimal(38,4)").alias("revenue")))
 
 
 def stream_hourly_channel_revenue(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -126,21 +124,43 @@ def stream_hourly_channel_revenue(spark: SparkSession, base_dir: str, root: str
             # The aggregate already holds this batch; only the order upsert may be missing.
             orders.upsert(new, marker)
             return
-        before = orders.current()
-        if before is None:
-            delta = _hourly(new, 1)
-        else:
-            old = before.alias("o").join(new.select("id", F.col("updated_at").alias("nu")), "id")
-            replaced_old = old.where(F.col("nu") > F.col("updated_at")).drop("nu")
-            newer = new.join(before.select("id", F.col("updated_at").alias("ou")), "id", "left") \
-                       .where(F.col("ou").isNull() | (F.col("updated_at") > F.col("ou"))).drop("ou")
-            delta = _hourly(newer, 1).unionByName(_hourly(replaced_old, -1))
-        delta = delta.groupBy("window_start", "channel").agg(
-            F.sum("orders").cast("bigint").alias("orders"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
-        hourly.merge(delta.cache(), marker, combine)
+        hourly.merge(hourly_revenue(order_changes(orders.current(), new)), marker, combine)
         orders.upsert(new, marker)
 
     _run(read_stream(spark, base_dir, "sale_orders").writeStream.foreachBatch(apply), f"{folder}/_checkpoint")
     return hourly.current()
 
 
+def late_orders(orders: DataFrame, delay: str = "1 hour", groups: int = 64) -> DataFrame:
+    """The orders of a stream that come in after their placement hour has closed.
+
+    An hour is closed once the watermark, the latest placement time of earlier micro-batches less ``delay``,
+    has reached its end. Each row is compared with the watermark as it passes; no state is kept, and ``groups``
+    only spreads the rows over tasks. Each late order has ``window_end`` and the ``watermark`` it missed.
+    """
+    fields = ["id", "channel", "location_id", "placed_at", "created_at", "window_end"]
+    event_time = F.col("placed_at").cast("timestamp")
+    stream = (orders.withColumn("event_time", event_time).withWatermark("event_time", delay)
+              .select("event_time", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("part"), "id", code_value("channel").alias("channel"),
+                      "location_id", "placed_at", "created_at", (wall_hour("placed_at") + F.make_dt_interval(hours=F.lit(1))).alias("window_end"),
+                      F.unix_millis(F.date_trunc("hour", event_time)).alias("hour_start")))
+
+    def late(key, frames, state):
+        watermark = state.getCurrentWatermarkMs()
+        for frame in frames:
+            missed = frame.loc[frame["hour_start"] + 3_600_000 <= watermark, fields]
+            if len(missed):
+                yield missed.assign(watermark_ms=watermark)
+
+    schema = ("id long, channel string, location_id int, placed_at timestamp_ntz, created_at timestamp_ntz, window_end timestamp_ntz, "
+              "watermark_ms long")
+    found = stream.groupBy("part").applyInPandasWithState(late, schema, "unused int", "append", "NoTimeout")
+    return found.select(*fields, F.timestamp_millis("watermark_ms").cast("timestamp_ntz").alias("watermark"))
+
+
+def stream_late_order_alerts(spark: SparkSession, base_dir: str, delay: str = "1 hour", root: str | None = None) -> DataFrame:
+    """Land an alert for every order that arrives too late for its hour; files arrive one by one, oldest first."""
+    folder = _folder(spark, "late_order_alerts", root)
+    alerts = late_orders(read_stream(spark, base_dir, "sale_orders", max_files=1), delay)
+    _run(alerts.writeStream.format("parquet").option("path", f"{folder}/alerts"), f"{folder}/_checkpoint")
+    return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")
