@@ -1,15 +1,18 @@
 """Persistent tables kept current by batches, of which a commit rewrites only the parts that it touches.
 
-A table is cut into parts, by default by a hash of its key. A commit writes new files for the touched parts and
-then a marker that lists the files of every part and the batches it holds; files of other parts stay as they are.
-Readers follow the newest marker, so a stop before it leaves the previous state current, and nothing is changed in
-place. Re-applying rows that are already there changes nothing, because the newest version of a key wins.
+A table is cut into parts, by default by a hash of its key. A commit writes the new rows of the touched parts into one
+folder, sorted by part, and then a marker that says in which folders every part lies and which batches it holds.
+Files of earlier commits stay as they are; readers skip the rows of parts that have moved on. They follow the newest
+marker, so a stop before it leaves the previous state current. Re-applying rows that are already there changes
+nothing, because the newest version of a key wins.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -19,7 +22,7 @@ from pyspark.sql.types import StructType
 from chandlery.operators.versions import latest_per_key
 from chandlery.sources.publish import new_version
 
-_MARKER = "version string, batches array<string>, last_batch string, schema string, files array<struct<part: int, folder: string>>"
+_MARKER = "version string, batches array<string>, last_batch string, schema string, held array<struct<part: int, folder: string, of: int>>"
 
 
 class PartTable:
@@ -50,9 +53,16 @@ class PartTable:
         marker = self._newest()
         if marker is None:
             return None
-        schema = StructType.fromJson(json.loads(marker["schema"]))
-        folders = [f"{self.folder}/{f['folder']}" for f in marker["files"] if parts is None or f["part"] in parts]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        schema, live = StructType.fromJson(json.loads(marker["schema"])), defaultdict(list)
+        for part, folder, of in marker["held"]:
+            if parts is None or part in parts:
+                live[folder, of].append(part)
+        whole = [f"{self.folder}/{folder}" for (folder, of), own in live.items() if len(own) == of]
+        reader = self.spark.read.schema(schema.add("_part", "integer"))
+        frames = [reader.parquet(*whole)] if whole else []
+        frames += [reader.parquet(f"{self.folder}/{folder}").where(F.col("_part").isin(own))
+                   for (folder, of), own in live.items() if len(own) < of]
+        return reduce(DataFrame.unionByName, frames or [self.spark.createDataFrame([], schema)]).drop("_part")
 
     def progress(self) -> str | None:
         """The greatest recorded batch, or None before the first commit."""
@@ -64,13 +74,10 @@ class PartTable:
         markers = self._markers()
         return set() if markers is None else {r[0] for r in markers.select(F.explode("batches")).distinct().collect()}
 
-    def _stored(self, rows: DataFrame, folder: str, by_part: bool) -> tuple[DataFrame, set[int]]:
-        """Write rows, with files of their own for each part if ``by_part``; returns them read back, and the parts."""
+    def _stored(self, rows: DataFrame, folder: str) -> tuple[DataFrame, set[int]]:
+        """Write rows sorted by part; returns them read back, and the parts."""
         rows = rows.withColumn("_part", self.part)
-        if by_part:
-            rows.hint("rebalance", F.col("_part")).write.mode("errorifexists").partitionBy("_part").parquet(folder)
-        else:
-            rows.write.mode("errorifexists").parquet(folder)
+        rows.hint("rebalance", F.col("_part")).sortWithinPartitions("_part").write.mode("errorifexists").parquet(folder)
         back = self.spark.read.schema(rows.schema).parquet(folder)
         return back.drop("_part"), {r[0] for r in back.select("_part").distinct().collect()}
 
@@ -83,13 +90,13 @@ class PartTable:
         """
         version, marker, touched = new_version(), self._newest(), set()
         if marker:
-            rows, touched = self._stored(rows, f"{self.folder}/{version}/batch", by_part=False)
+            rows, touched = self._stored(rows, f"{self.folder}/{version}/batch")
         state = change(self.current(touched) if marker else None, rows)
-        _, written = self._stored(state, f"{self.folder}/{version}/table", by_part=True)
-        files = [tuple(f) for f in (marker["files"] if marker else []) if append or f["part"] not in touched]
-        files += [(part, f"{version}/table/_part={part}") for part in sorted(written)]
+        _, written = self._stored(state, f"{self.folder}/{version}/table")
+        held = [tuple(h) for h in (marker["held"] if marker else []) if append or h["part"] not in touched]
+        held += [(part, f"{version}/table", len(written)) for part in sorted(written)]
         last = max([*batches, *filter(None, [marker and marker["last_batch"]])])
-        self.spark.createDataFrame([(version, batches, last, state.schema.json(), files)], _MARKER).coalesce(1).write.mode(
+        self.spark.createDataFrame([(version, batches, last, state.schema.json(), held)], _MARKER).coalesce(1).write.mode(
             "errorifexists").json(f"{self.folder}/_commits/{version}")
         return self.current()
 

@@ -63,7 +63,7 @@ def test_delays_and_hours_are_wall_clock(spark, new_york):
                                  "placed_at timestamp_ntz, created_at timestamp_ntz, channel string, total decimal(18,4)")
     late = orders.late_entered_orders(rows).first()
     assert late.late_orders == 1 and late.max_delay_hours == pytest.approx(24 + 1 / 6)
-    assert jobs._hourly(rows, 1).first().window_start == dt.datetime(2026, 3, 8, 2)
+    assert jobs.hourly_revenue(rows).first().window_start == dt.datetime(2026, 3, 8, 2)
 
 
 def test_streams_read_tables_of_part_files(spark, sf0001):

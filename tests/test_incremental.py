@@ -70,8 +70,8 @@ def test_a_batch_leaves_the_other_parts_alone(spark, tmp_path):
     table.upsert(spark.createDataFrame([(k, 1, "old") for k in range(200)], schema), "a")
     before = _files(table)
     table.upsert(spark.createDataFrame([(7, 2, "new"), (7, 1, "old")], schema), "b", "c")
-    after = _files(table)
-    assert len(before) == 8 and len(before & after) == 7 and len(after) == 8
+    written = spark.read.parquet(*_files(table) - before)
+    assert before < _files(table) and written.select("_part").distinct().count() == 1 and written.count() < 60
     assert {(r.id, r.v) for r in table.current().collect()} == {(k, "new" if k == 7 else "old") for k in range(200)}
     assert (table.progress(), table.batches()) == ("c", {"a", "b", "c"})
 
