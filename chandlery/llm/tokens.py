@@ -26,7 +26,7 @@ from chandlery.llm.shared import work_folder
 from chandlery.sources import read_table
 
 NO_DOC_ID = np.iinfo(np.int64).min  # stands for a null document id in ``.docs``
-_loaded: dict[str, "Encoder"] = {}
+_loaded: dict[tuple[str, bool], "Encoder"] = {}
 
 
 class Encoder(dict):
@@ -35,15 +35,16 @@ class Encoder(dict):
     A byte-level tokenizer never joins characters across a space that follows a letter or sign, so
     a text is cut before its single spaces and a piece met again need not be encoded again. Texts
     with neighbouring white space are encoded whole. The pieces met first are the common ones, so
-    once ``most_pieces`` are known no more are remembered.
+    once ``most_pieces`` are known no more are remembered. A special token written out in a text becomes that
+    token, or ordinary letters with ``special_as_text``.
     """
 
-    def __init__(self, path: str, most_pieces: int = 800_000):
+    def __init__(self, path: str, special_as_text: bool = False, most_pieces: int = 800_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.kind, self.code = ("<u2", "H") if self.tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
         self.most_pieces = most_pieces
 
@@ -67,22 +68,22 @@ class Encoder(dict):
         return self.whole(first) + b"".join(map(self.__getitem__, rest))
 
 
-def encoder(path: str) -> Encoder:
+def encoder(path: str, special_as_text: bool = False) -> Encoder:
     """The encoder of a tokenizer file, loaded once per worker process."""
-    if path not in _loaded:
+    if (path, special_as_text) not in _loaded:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        _loaded[path] = Encoder(path)
-    return _loaded[path]
+        _loaded[path, special_as_text] = Encoder(path, special_as_text)
+    return _loaded[path, special_as_text]
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 2,
-                      shards: int | None = None, order: Sequence[str] = ("doc_id",)) -> DataFrame:
+                      shards: int | None = None, order: Sequence[str] = ("doc_id",), special_as_text: bool = False) -> DataFrame:
     """Encode ``documents`` (``doc_id``, ``text``) into shards under ``folder``; return the shard list.
 
     ``folder`` must be storage that all executors share. Every task writes under a name of its own
     and reports it, so a task that runs twice leaves a file that no list names, never a damaged one.
     The list has a row per shard: ``shard``, ``name``, ``kind`` of integer, ``n_docs``, ``n_tokens`` and ``base``, the number
-    of ids before it. Documents go by the columns ``order``, ascending and null first; equal ones by text. A null text
+    of ids before it. ``special_as_text`` is for texts that must not smuggle in special tokens. Documents go by the columns ``order``, ascending and null first; equal ones by text. A null text
     is empty.
     """
     shards = shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -91,7 +92,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
                .select("doc_id", "text", F.spark_partition_id().alias("shard")))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer)
+        tokens = encoder(tokenizer, special_as_text)
         end = np.array([end_id], tokens.kind).tobytes()
         store, root = fs.FileSystem.from_uri(folder)
         name, shard, docs, ends = uuid.uuid4().hex, None, [], []
@@ -149,7 +150,7 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
                     [pa.array(docs, mask=docs == NO_DOC_ID), pa.array(starts + base), pa.array(ends - starts),
                      pa.array(crcs, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = shards.select("name", "kind", "base").repartition(F.col("name"))
+    spread = shards.select("name", "kind", "base").repartition(max(1, shards.count()))  # a task for each shard
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

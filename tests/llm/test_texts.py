@@ -125,6 +125,20 @@ def test_token_files_round_trip(spark, documents, tmp_path):
         start += len(ids)
 
 
+def test_pieces_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, r = Tokenizer.from_file(path), random.Random(6)
+    end = next(t.content for t in plain.get_added_tokens_decoder().values())
+    pieces, as_text = tokens.Encoder(path), tokens.Encoder(path, special_as_text=True)
+    for _ in range(500):
+        text = "".join(r.choice(["rope", "sail's", " ", " ", "\n", ".", "é", "12", end]) for _ in range(20)) + end
+        ids = np.frombuffer(pieces.encode(text), pieces.kind).tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids and plain.token_to_id(end) in ids
+        assert plain.token_to_id(end) not in np.frombuffer(as_text.encode(text), pieces.kind)
+
+
 def test_token_files_keep_the_training_order(spark, documents):
     import corpus_pipeline
 
