@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,12 +66,17 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], group: str
     """
     group_dir = f"{(root or warehouse_dir(spark)).rstrip('/')}/{group}"
     version = new_version()
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{group_dir}/{version}/{name}")
-    for name, wanted in (rows or {}).items():
-        written = spark.read.schema(tables[name].schema).parquet(f"{group_dir}/{version}/{name}").count()
-        if written != wanted:
-            raise RuntimeError(f"{group}: {written} of {wanted} rows of {name} were written, nothing is published")
+
+    def write(name: str) -> None:
+        path = f"{group_dir}/{version}/{name}"
+        tables[name].write.mode("errorifexists").parquet(path)
+        if rows and name in rows:
+            written = spark.read.schema(tables[name].schema).parquet(path).count()
+            if written != rows[name]:
+                raise RuntimeError(f"{group}: {written} of {rows[name]} rows of {name} were written, nothing is published")
+
+    with ThreadPoolExecutor(4) as pool:  # small tables leave most of a cluster idle
+        list(pool.map(write, tables))
     _commit(spark, group_dir, version, sorted(tables))
     return version
 
