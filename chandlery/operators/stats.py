@@ -90,6 +90,13 @@ def order_value_statistics(orders: DataFrame, channel_col: str = "channel") -> D
                     "p99_total", "min_total", "max_total"))
 
 
+def order_value_distribution(orders: DataFrame) -> DataFrame:
+    """Number of orders and exact percentiles of their totals per ``month`` and ``channel``."""
+    figures = {"min_total": 0.0, "p25_total": 0.25, "median_total": 0.5, "p75_total": 0.75, "p95_total": 0.95, "p99_total": 0.99,
+               "max_total": 1.0}
+    return exact_percentiles(orders, ["month", "channel"], "total", figures).withColumnRenamed("_n", "orders")
+
+
 def iqr_outliers(orders: DataFrame, k: float = 1.5) -> DataFrame:
     """Orders whose total lies outside q1 - k*IQR .. q3 + k*IQR of all totals."""
     q = exact_percentiles(orders.withColumn("_all", F.lit(1)), ["_all"], "total", {"q1": 0.25, "q3": 0.75})

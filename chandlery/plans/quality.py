@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chandlery.functions import code_value
+from chandlery.functions import code_value, month_start
 from chandlery.operators import quality as ops
 from chandlery.operators import stats
 from chandlery.plans.context import Erp
@@ -109,6 +109,12 @@ def order_value_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.order_value_statistics(orders)
 
 
+def order_value_distribution_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the spread of order values develops: exact percentiles per month and channel."""
+    orders = Erp(spark, base_dir).orders.select(month_start("placed_at").alias("month"), code_value("channel").alias("channel"), "total")
+    return stats.order_value_distribution(orders)
+
+
 def order_total_outliers(spark: SparkSession, base_dir: str, k: float = 1.5) -> DataFrame:
     """Orders outside the interquartile fences of all order totals."""
     orders = Erp(spark, base_dir).orders.withColumn("channel", code_value("channel"))

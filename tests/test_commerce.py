@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from chandlery.operators import baskets, forecast, recommend, sales, stock
+from chandlery.operators import baskets, forecast, recommend, sales, stats, stock
 
 
 @pytest.fixture(scope="module")
@@ -138,3 +138,14 @@ def test_retention_of_cohorts(spark):
     jan, mar = date(2026, 1, 1), date(2026, 3, 1)
     assert got == [(jan, 0, 2, 2, 1.0, 22), (jan, 1, 2, 0, 0.0, 0), (jan, 2, 2, 1, 0.5, 1), (jan, 3, 2, 0, 0.0, 0),
                    (mar, 0, 1, 1, 1.0, 4), (mar, 1, 1, 1, 1.0, 4)]
+
+
+def test_order_values_interpolate_between_ranks(spark):
+    june, july = date(2026, 6, 1), date(2026, 7, 1)
+    rows = [(june, "pos", Decimal(x)) for x in (40, 10, 80, 20)] + [(june, "web", Decimal(7)), (july, "pos", Decimal(5)), (july, "pos", Decimal(5))]
+    got = stats.order_value_distribution(spark.createDataFrame(rows, "month date, channel string, total decimal(18,4)")).collect()
+    assert got[0].asDict().keys() == {"month", "channel", "orders", "min_total", "p25_total", "median_total", "p75_total", "p95_total",
+                                      "p99_total", "max_total"}
+    figures = {(r.month, r.channel): tuple(r)[2:] for r in got}
+    assert figures[june, "pos"] == pytest.approx((4, 10, 17.5, 30, 50, 74, 78.8, 80))
+    assert figures[june, "web"] == (1, *[7.0] * 7) and figures[july, "pos"] == (2, *[5.0] * 7)
