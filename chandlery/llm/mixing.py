@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chandlery.llm.shared import settle, word_count
+from chandlery.llm.shared import set_aside, settle, word_count
 from chandlery.sources import read_table
 
 # Weights over four phases, repeating over the sources in name order. Their means are 5, 2 and 1:
@@ -76,9 +76,8 @@ def mix_sources(documents: DataFrame, share: float = 1.5, most_repeats: int = 2,
     A null source is a source of its own, last in name order. Null and empty texts have size 0 and
     no positions. Repeated rows count each time. An empty table gives an empty result.
     """
-    added = {"size", "source_size", "target", "taken", "positions", "_block", "_order", "_before", "_source"}
-    held = [c for c in documents.columns if c not in added]
-    keyed = (documents.select(*held, word_count(documents["text"]).alias("size"))
+    rows, held = set_aside(documents, ("doc_id", "source", "text"), ("size", "source_size", "target", "taken", "positions"))
+    keyed = (rows.withColumn("size", word_count(F.col("text")))
              .withColumn("_order", F.xxhash64("doc_id", F.lit(seed)))
              .withColumn("_block", F.pmod("_order", F.lit(blocks)).cast("int")))
     sums = settle(keyed.groupBy("source", "_block").agg(F.sum("size").alias("size")), "source-sizes")
@@ -98,9 +97,9 @@ def mix_sources(documents: DataFrame, share: float = 1.5, most_repeats: int = 2,
     taken = F.aggregate(copies, F.lit(0).cast("long"), lambda a, at: a + F.greatest(
         F.lit(0).cast("long"), F.least(F.col("size"), wanted - at)))
     written = F.filter(copies, lambda at: (F.col("size") > 0) & (at + F.col("size") / 2 <= F.col("target")))
-    return joined.select(
-        *held, "size", "source_size", "target", taken.alias("taken"),
-        F.transform(written, lambda at: position_of(at / F.col("target"), F.col("schedule"))).alias("positions"))
+    positions = F.transform(written, lambda at: position_of(at / F.col("target"), F.col("schedule")))
+    return (joined.withColumns({"taken": taken, "positions": positions})
+            .select(*held, "size", "source_size", "target", "taken", "positions"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ The steps, each a table that the next one reads:
 3. *Verification.* Each node of a bucket is compared with the bucket's leader, drawn at random, on the
    full shingle sets. So a bucket of any size yields only as many comparisons as it has nodes.
 4. *Grouping.* Links join nodes into components.
-5. *The strays.* Nodes that share a bucket with a component but are not part of it yet are compared with
-   all its members, block by block.
+5. *The strays.* Nodes that share a bucket with a component but are not part of it yet may still be linked
+   with some member. Two sets that are linked share one of their least common shingles, so only nodes that
+   meet there are compared: texts of one template that differ in what was filled in never do.
 """
 
 from __future__ import annotations
@@ -158,6 +159,78 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def common_shingles(members: DataFrame, texts: DataFrame, samples: int = 16) -> DataFrame:
+    """For each ``group``, the shingles that several of up to ``samples`` members hold, and how many do.
+
+    This only decides in which order shingles are looked at, never which texts are compared in the end.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = [np.unique(np.concatenate([shingles(t.encode()) for t in own]), return_counts=True)
+                       for own in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([s[n > 1].view(np.int64) for s, n in counted], pa.list_(pa.int64())),
+                 pa.array([n[n > 1] for _, n in counted], pa.list_(pa.int64()))], ["group", "common", "holders"])
+
+    sample = members.groupBy("group", F.pmod(F.xxhash64("node"), F.lit(samples)).alias("place")).agg(F.min("node").alias("node"))
+    return (sample.join(texts, "node").groupBy("group").agg(F.collect_list("text").alias("texts"))
+            .mapInArrow(run, "group binary, common array<long>, holders array<long>"))
+
+
+def telling_shingles(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which each member of a ``group`` can be found: ``group``, ``node``, ``root``, ``shingle``, ``short``.
+
+    A group's shingles stand in one order, the least common first. Of two linked sets, the larger misses at
+    most ``100 - percent`` percent of itself, the smaller even less. So the two share one among the first of
+    each that exceed what may be missed. ``short`` marks the fewer ones that are enough for the smaller set; a
+    meeting needs one of them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, common, holders = None, None, None
+        for batch in batches:
+            found, short = [], []
+            for i, (group, text) in enumerate(zip(batch.column("group").to_pylist(), batch.column("text").to_pylist())):
+                if group != last:
+                    last = group
+                    common, holders = (np.append(batch.column(c)[i].values.to_numpy(), 0) for c in ("common", "holders"))
+                    common = common.view(np.uint64)
+                own = shingles(text.encode())
+                at = np.searchsorted(common[:-1], own)
+                own = own[np.lexsort((own, np.where(common[at] == own, holders[at], 0)))]
+                found.append(own[:len(own) - -(-percent * len(own) // 100) + 1].view(np.int64))
+                short.append(len(own) - -(-2 * percent * len(own) // (100 + percent)) + 1)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("group", "node", "root")), pa.array(found, pa.list_(pa.int64())), pa.array(short, pa.int32())],
+                ["group", "node", "root", "shingles", "short"])
+
+    return (members.join(texts, "node").join(common_shingles(members, texts), "group")
+            .select("group", "node", "root", "text", "common", "holders")
+            .mapInArrow(run, "group binary, node binary, root binary, shingles array<long>, short int")
+            .select("group", "node", "root", "short", F.posexplode("shingles").alias("place", "shingle"))
+            .select("group", "node", "root", "shingle", (F.col("place") < F.col("short")).alias("short")))
+
+
+def stray_links(members: DataFrame, texts: DataFrame, percent: int, few: int = 32) -> DataFrame:
+    """Links between nodes of a ``group`` that have different roots, as ``a``, ``b``.
+
+    Where up to ``few`` nodes meet at a shingle, they are compared pair by pair. Those that meet in larger
+    numbers are compared in blocks, which takes fewer rows.
+    """
+    telling = settle(telling_shingles(members, texts, percent), "telling-shingles")
+    meetings = (telling.groupBy("group", "shingle")
+                .agg(F.count("*").alias("nodes"), F.max("short").alias("useful"), (F.min("root") != F.max("root")).alias("mixed"))
+                .where("useful and mixed").select("group", "shingle", "nodes"))
+    met = settle(telling.join(meetings, ["group", "shingle"]), "meetings")
+
+    left, right = (met.where(F.col("nodes") <= few).select("group", "shingle", F.col("node").alias(x), F.col("root").alias(f"root_{x}"),
+                                                          F.col("short").alias(f"short_{x}")) for x in "ab")
+    pairs = (left.join(right, ["group", "shingle"]).where("a < b and root_a != root_b and (short_a or short_b)")
+             .select("a", "b").distinct())
+    crowd = met.where(F.col("nodes") > few).select("group", "node", "root").distinct()
+    strays = crowd.where(F.col("root") != F.col("group")).select("group", "node")
+    return verified(pairs, texts, percent).union(compared_in_blocks(strays, crowd.select("group", "node"), texts, percent))
+
+
 def compared_in_blocks(strays: DataFrame, members: DataFrame, texts: DataFrame, percent: int, block: int = 64) -> DataFrame:
     """Links between the strays of each group and all its members, as ``a``, ``b``.
 
@@ -219,11 +292,11 @@ def find_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     main = (placed.groupBy("band", "root").count().groupBy("band")
             .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups")).where("groups > 1"))
     split = placed.join(main.drop("groups"), "band")
-    strays = split.where("root != main").select(F.col("main").alias("group"), "node").distinct()
+    strays = split.where("root != main").select(F.col("main").alias("group"), "node", "root").distinct()
     mains = strays.select("group").distinct()
-    members = (mains.join(roots, F.col("group") == F.col("root")).select("group", "node")
-               .union(mains.select("group", F.col("group").alias("node"))).union(strays).distinct())
-    more = settle(compared_in_blocks(strays, members, texts, percent), "more-links")
+    members = (mains.join(roots, F.col("group") == F.col("root")).select("group", "node", "root")
+               .union(mains.select("group", F.col("group").alias("node"), F.col("group").alias("root"))).union(strays).distinct())
+    more = settle(stray_links(members, texts, percent), "more-links")
     if not more.isEmpty():
         roots = components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chandlery.llm.shared import BLANKS, let
+from chandlery.llm.shared import BLANKS, let, set_aside
 from chandlery.sources import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -143,10 +143,10 @@ def score_quality(documents: DataFrame, thresholds: Sequence[Threshold] = THRESH
     named like an added one are replaced.
     """
     added = [*COUNTS, "base_failed", "failed_rules", "kept"]
-    held = [c for c in documents.columns if c not in added]
-    judged = verdict(documents[text], thresholds, min_words, max_repeat_percent)
-    return (documents.select(*held, judged.alias("_verdict"))
-            .select(*held, *[F.col(f"_verdict.{c}") for c in added]))
+    rows, held = set_aside(documents, (text,), added)
+    judged = verdict(F.col(text), thresholds, min_words, max_repeat_percent)
+    return (rows.withColumn("_verdict", judged)
+            .select("*", *[F.col(f"_verdict.{c}") for c in added]).select(*held, *added))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chandlery.llm.shared import let
+from chandlery.llm.shared import let, set_aside
 
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 
@@ -94,9 +94,10 @@ def train(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 3) -
 
 
 def judge(findings: DataFrame, model: PipelineModel, least: float = 0.5) -> DataFrame:
-    """Add ``probability`` and ``is_secret`` to findings; their other columns stay."""
-    judged = model.transform(measured(findings)).withColumn("probability", vector_to_array("probability")[1])
-    return judged.select(*findings.columns, "probability", (F.col("probability") >= least).alias("is_secret"))
+    """Add ``probability`` and ``is_secret`` to findings, in place of columns so named; all others stay as they are."""
+    rows, held = set_aside(findings, ("value", "before", "path"), ("probability", "is_secret"))
+    judged = model.transform(measured(rows)).withColumn("probability", vector_to_array("probability")[1])
+    return judged.select(*held, "probability", (F.col("probability") >= least).alias("is_secret"))
 
 
 def document_secrets(documents: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,17 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(df: DataFrame, needed: Iterable[str], added: Iterable[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with all but the ``needed`` columns under names that no operator uses, and the way back.
+
+    The second value selects the columns as they were, without those that the operator replaces (``added``).
+    """
+    held = [c for c in df.columns if c not in set(added)]
+    names = {c: c if c in set(needed) else f"_held_{i}" for i, c in enumerate(held)}
+    return (df.select(*[df[f"`{c}`"].alias(name) for c, name in names.items()]),
+            [F.col(name).alias(c) for c, name in names.items()])
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, also where lambdas refer to it."""
     return F.transform(F.array(value), body)[0]

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chandlery.llm import decontaminate, licenses, mixing, near_duplicates, pii, quality, secrets, shared, tokens
 
@@ -48,6 +49,14 @@ def test_every_operator_accepts_odd_and_empty_tables(spark, documents, benchmark
         assert operator(documents.limit(0)).count() == 0
 
 
+def test_columns_with_internal_names_stay(spark, documents):
+    names = ["schedule", "_of", "_before", "_verdict", "_row", "a.b"]
+    extra = documents.select("doc_id", "text", "source", *[F.lit(n).alias(n) for n in names])
+    for operator in (quality.score_quality, mixing.mix_sources):
+        rows = operator(extra).collect()
+        assert len(rows) == len(TEXTS) + 1 and all(row[n] == n for row in rows for n in names)
+
+
 def test_quality_counts(documents):
     for row in quality.score_quality(documents).collect():
         text = TEXTS[row.doc_id] or ""
@@ -104,6 +113,28 @@ def test_near_duplicates_equal_all_pairs(documents):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), root[row.doc_id], root[row.doc_id] == row.doc_id)
 
 
+@pytest.mark.parametrize("change, most_in_blocks", [("part{}", 0), ("paragraph", 1400)])
+def test_texts_of_one_template_are_linked_only_where_they_nearly_match(spark, monkeypatch, change, most_in_blocks):
+    r, frame = random.Random(5), [f"clause{k}" for k in range(150)]
+
+    def filled():
+        return " ".join(w if k % 15 else f"{w} {r.getrandbits(40):x}" for k, w in enumerate(frame))
+
+    texts = [filled() for _ in range(1200)]
+    texts += [t.replace(" clause7 ", f" {change.format(k)} ") for k, t in enumerate(texts[:200])]
+    compared = []
+    blocks = near_duplicates.compared_in_blocks
+    monkeypatch.setattr(near_duplicates, "compared_in_blocks", lambda strays, members, *more: (
+        compared.append(strays.count()), blocks(strays, members, *more))[1])
+    check = near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, *more: (compared.append(pairs.count()), check(pairs, *more))[1])
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    wrong = [row.doc_id for row in found.collect() if row.component_id != (row.doc_id - 1200 if row.doc_id >= 1200 else row.doc_id)]
+    assert not wrong
+    starred, pairs, crowd = compared
+    assert starred <= 24 * len(texts) and pairs <= len(texts) and crowd <= most_in_blocks
+
+
 def test_signatures_estimate_similarity():
     items = near_duplicates.mix(np.arange(1000, dtype=np.uint64))
     a, b = near_duplicates.super_minhash(items[:900]), near_duplicates.super_minhash(items[100:])
@@ -244,7 +275,9 @@ def test_forest_tells_secrets_from_checksums(spark):
     schema = "value string, before string, path string, label int"
     model = secrets.train(spark.createDataFrame([finding(k) for k in range(300)], schema), trees=5)
     unseen = spark.createDataFrame([finding(k) for k in range(900, 1000)] + [(None, None, None, 0)], schema)
-    judged = secrets.judge(unseen, model).collect()
+    extra = unseen.select("*", *[F.lit(n).alias(n) for n in ("length", "features", "rawPrediction")])
+    judged = secrets.judge(extra, model).collect()
+    assert all(r.length == "length" and r.features == "features" for r in judged)
     assert sum(r.is_secret == bool(r.label) for r in judged) >= 99
     held = spark.createDataFrame([(1, f'x token = "{finding(1)[0]}" y'), (2, None), (3, "")], "doc_id long, text string")
     assert [(r.doc_id, r.word, r.value) for r in secrets.candidates(held).collect()] == [(1, 3, finding(1)[0])]
