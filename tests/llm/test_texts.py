@@ -189,10 +189,30 @@ def test_contamination_marks_passages_in_the_original(documents, benchmark):
 
 
 def test_large_benchmarks_are_scanned_in_parts(documents, benchmark):
-    whole, parts = (decontaminate.find_contamination(documents, benchmark, most_benchmark_bytes=n) for n in (1000, 60))
+    whole, parts = (decontaminate.find_contamination(documents, benchmark, most_words=n) for n in (1000, 10))
     assert sorted(map(str, whole.collect())) == sorted(map(str, parts.collect()))
 
 
+def test_matches_equal_a_plain_search_and_memory_is_bounded():
+    r = random.Random(4)
+    items = [(k, " ".join(r.choices("abcd", k=r.randint(0, 9))).encode()) for k in range(30)] + [(None, b"e e"), (3, None), (77, b"a b c")]
+    numbers, automaton = decontaminate.build_automaton(items, 4)
+    for _ in range(200):
+        words = r.choices("abcdex", k=r.randint(0, 40))
+        hit, ids = set(), set()
+        for item, text in items:
+            own = (text or b"").decode().split()
+            for k in range(max(1, len(own) - 3) if own else 0):
+                size = len(own[k:k + 4])
+                places = [i for i in range(len(words) - size + 1) if words[i:i + size] == own[k:k + 4]]
+                hit.update(i + j for i in places for j in range(size))
+                ids.update(str(item) for _ in places if item is not None)
+        n, flags, found = decontaminate.scan(" ".join(words).encode(), numbers, automaton)
+        assert (n, set(np.flatnonzero(flags)), found) == (len(words), hit, ids)
+    passage = " ".join(str(r.getrandbits(30)) for _ in range(20_000)).encode()
+    assert decontaminate.build_automaton([(1, passage)], 13)[1].get_stats()["total_size"] < 600 * 20_000
+
+
 def test_personal_data_spans():
     text = TEXTS[11]
     assert [(s.kind, text[s.start:s.end]) for s in pii.find_spans(text)] == [
