@@ -145,6 +145,6 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents that are free of benchmark passages, with their own columns."""
+    """The documents that are not contaminated, with their own columns. Null and empty texts stay."""
     rows = documents.select(F.struct("*").alias("_row"), "text")
     return find_contamination(rows, read_table(spark, folder, "benchmark")).where(~F.col("contaminated")).select("_row.*")

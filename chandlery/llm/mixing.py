@@ -114,7 +114,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def write_in_training_order(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The mixed documents, each as often as the mix wants it, sorted by place in training.
 
-    The place stays in the column ``training_position``, so that later steps can keep the order.
+    The place stays in the column ``training_position``, so that later steps can keep the order. Documents
+    without words have no place in training and are left out.
     """
     rows = documents.drop("training_position").select(F.struct("*").alias("_row"), "doc_id", "source", "text")
     return (mix_sources(rows).select("_row", "doc_id", F.explode("positions").alias("training_position"))

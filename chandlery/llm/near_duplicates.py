@@ -315,6 +315,9 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents without near-duplicates of an earlier one, with their own columns."""
+    """The documents without near-duplicates of an earlier one, with their own columns.
+
+    Documents without words stay, as do all rows without an id. Rows that repeat an id stay or go together.
+    """
     dropped = find_near_duplicates(documents).where(~F.col("kept")).select("doc_id").distinct()
     return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)

@@ -156,5 +156,5 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass the quality rules, with their own columns."""
+    """The documents that pass the quality rules, with their own columns. Null and empty texts go."""
     return documents.where(verdict(documents["text"])["kept"])

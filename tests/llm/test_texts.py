@@ -193,6 +193,22 @@ def test_large_benchmarks_are_scanned_in_parts(documents, benchmark):
     assert sorted(map(str, whole.collect())) == sorted(map(str, parts.collect()))
 
 
+def test_filters_keep_whole_rows(spark, documents, benchmark, tmp_path):
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    own = documents.withColumn("_row", F.lit("own"))
+    rows = own.union(spark.createDataFrame([(None, BASE, "a", "kept", 1, "own")] * 2, own.schema.simpleString()))
+
+    def left(kept):
+        assert kept.columns == rows.columns
+        found = kept.collect()
+        assert all(r._row == "own" and r.labels == "kept" for r in found)
+        return sorted((-1 if r.doc_id is None else r.doc_id) for r in found)
+
+    everything = sorted([*range(len(TEXTS)), 3, -1, -1])
+    assert left(near_duplicates.keep_one_of_each_group(spark, rows, str(tmp_path))) == [k for k in everything if k not in (1, 2, 8)]
+    assert left(decontaminate.drop_contaminated(spark, rows, str(tmp_path))) == [k for k in everything if k not in (7, 8, 13)]
+
+
 def test_matches_equal_a_plain_search_and_memory_is_bounded():
     r = random.Random(4)
     items = [(k, " ".join(r.choices("abcd", k=r.randint(0, 9))).encode()) for k in range(30)] + [(None, b"e e"), (3, None), (77, b"a b c")]
