@@ -36,12 +36,14 @@ def merge_daily_batches(source: DataFrame, target: UpsertTable, version_col: str
     return target.current()
 
 
-def order_changes(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """What a batch changes in the current orders: versions that come in with ``sign`` 1, those they replace with -1."""
-    new = latest_per_key(batch, "id", "updated_at")
+def order_changes(stored: DataFrame | None, batch: DataFrame, columns: list[str]) -> DataFrame:
+    """What a batch changes in these ``columns`` of the current orders: versions that come in with ``sign`` 1, those they replace with -1."""
+    columns = ["id", "updated_at", *columns]
+    new = latest_per_key(batch.select(*columns), "id", "updated_at")
     if stored is None:
         return new.withColumn("sign", F.lit(1))
-    both = (stored.select("id", F.struct(*stored.columns).alias("old")).join(new.select("id", F.struct(*stored.columns).alias("new")), "id", "right")
+    known = stored.select(*columns).join(new.select("id"), "id", "left_semi")  # before versions are compared
+    both = (known.select("id", F.struct(*columns).alias("old")).join(new.select("id", F.struct(*columns).alias("new")), "id", "right")
             .where(F.col("old").isNull() | (F.col("new.updated_at") > F.col("old.updated_at"))))
     signed = F.array(F.struct("new", F.lit(1)), F.struct(F.col("old").alias("new"), F.lit(-1)))
     return (both.select(F.inline(signed).alias("version", "sign")).where(F.col("version").isNotNull())
@@ -75,7 +77,7 @@ def daily_sales_upkeep(spark: SparkSession, base_dir: str, start: str = "2026-04
                     .agg(F.sum("orders").alias("orders"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"))
                     .where(F.col("orders") != 0).withColumn("last_batch", F.lit(at).cast("date")))
 
-        changes = order_changes(orders.current(), batch)
+        changes = order_changes(orders.current(), batch, ["placed_at", "location_id", "status", "total"])
         daily.merge(changes.groupBy(F.to_date("placed_at").alias("day"), "location_id", code_value("status").alias("status")).agg(
             F.sum("sign").alias("orders"), F.sum(F.col("total") * F.col("sign")).cast("decimal(38,4)").alias("revenue"))
             .withColumn("last_batch", F.lit(at).cast("date")), name, fold)

@@ -5,12 +5,15 @@ folder, sorted by part, and then a marker that says in which folders every part
 Files of earlier commits stay as they are; readers skip the rows of parts that have moved on. They follow the newest
 marker, so a stop before it leaves the previous state current. Re-applying rows that are already there changes
 nothing, because the newest version of a key wins.
+
+Upserts only add the versions of their batch to the parts, and readers take the newest version of each key, so a small
+batch costs little however large the table is. After many such additions the table is written anew.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from functools import reduce
 
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 from chandlery.operators.versions import latest_per_key
 from chandlery.sources.publish import new_version
 
-_MARKER = "version string, batches array<string>, last_batch string, schema string, held array<struct<part: int, folder: string, of: int>>"
+_MARKER = "version string, batches array<string>, last_batch string, schema string, held array<struct<part: int, folder: string, of: int, newer: boolean>>"
 
 
 class PartTable:
@@ -54,15 +57,20 @@ class PartTable:
         if marker is None:
             return None
         schema, live = StructType.fromJson(json.loads(marker["schema"])), defaultdict(list)
-        for part, folder, of in marker["held"]:
-            if parts is None or part in parts:
-                live[folder, of].append(part)
+        held = [h for h in marker["held"] if parts is None or h["part"] in parts]
+        for part, folder, of, _ in held:
+            live[folder, of].append(part)
         whole = [f"{self.folder}/{folder}" for (folder, of), own in live.items() if len(own) == of]
         reader = self.spark.read.schema(schema.add("_part", "integer"))
         frames = [reader.parquet(*whole)] if whole else []
         frames += [reader.parquet(f"{self.folder}/{folder}").where(F.col("_part").isin(own))
                    for (folder, of), own in live.items() if len(own) < of]
-        return reduce(DataFrame.unionByName, frames or [self.spark.createDataFrame([], schema)]).drop("_part")
+        rows = reduce(DataFrame.unionByName, frames or [self.spark.createDataFrame([], schema)]).drop("_part")
+        return self.latest(rows) if any(h["newer"] for h in held) else rows
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        """The rows that count where folders added later may hold newer versions of a key."""
+        return rows
 
     def progress(self) -> str | None:
         """The greatest recorded batch, or None before the first commit."""
@@ -92,9 +100,14 @@ class PartTable:
         if marker:
             rows, touched = self._stored(rows, f"{self.folder}/{version}/batch")
         state = change(self.current(touched) if marker else None, rows)
+        return self._commit(state, version, marker, batches, set() if append else touched)
+
+    def _commit(self, state: DataFrame, version: str, marker: Row | None, batches: list[str], replaced: set[int],
+                newer: bool = False) -> DataFrame:
+        """Write ``state`` in place of the parts ``replaced`` and beside all others; ``newer`` if it may hold known keys."""
         _, written = self._stored(state, f"{self.folder}/{version}/table")
-        held = [tuple(h) for h in (marker["held"] if marker else []) if append or h["part"] not in touched]
-        held += [(part, f"{version}/table", len(written)) for part in sorted(written)]
+        held = [tuple(h) for h in (marker["held"] if marker else []) if h["part"] not in replaced]
+        held += [(part, f"{version}/table", len(written), newer) for part in sorted(written)]
         last = max([*batches, *filter(None, [marker and marker["last_batch"]])])
         self.spark.createDataFrame([(version, batches, last, state.schema.json(), held)], _MARKER).coalesce(1).write.mode(
             "errorifexists").json(f"{self.folder}/_commits/{version}")
@@ -102,22 +115,34 @@ class PartTable:
 
 
 class UpsertTable(PartTable):
-    """Table whose rows are upserted by ``key``, keeping the greatest ``version_col``."""
+    """Table whose rows are upserted by ``key``, keeping the greatest ``version_col``.
+
+    The upsert that finds a part with ``additions`` folders of newer versions writes the whole table anew.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, key: str = "id", version_col: str = "updated_at", parts: int = 16):
+    def __init__(self, spark: SparkSession, root: str, name: str, key: str = "id", version_col: str = "updated_at", parts: int = 16,
+                 additions: int = 16):
         super().__init__(spark, root, name, [key], parts)
-        self.key, self.version_col = key, version_col
+        self.key, self.version_col, self.additions = key, version_col, additions
+
+    def latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.version_col)
 
     def upsert(self, rows: DataFrame, *batches: str) -> DataFrame:
         """Apply ``rows`` and record their ``batches`` (sortable markers); returns the new state.
 
         The newest version of a key wins, so batches may come late, out of order or twice.
         """
-        def newest(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-            both = new if stored is None else stored.unionByName(new.select(*stored.columns))
-            return latest_per_key(both, self.key, self.version_col)
-
-        return self.apply(rows, list(batches), newest)
+        marker = self._newest()
+        if marker is None:
+            return self._commit(self.latest(rows), new_version(), None, list(batches), set())
+        stored = StructType.fromJson(json.loads(marker["schema"]))
+        rows = rows.select(*stored.names)
+        additions = Counter(h["part"] for h in marker["held"] if h["newer"])
+        if max(additions.values(), default=0) < self.additions and [f.dataType for f in rows.schema] == [f.dataType for f in stored]:
+            return self._commit(self.latest(rows), new_version(), marker, list(batches), set(), newer=True)
+        whole = self.latest(self.current().unionByName(rows))
+        return self._commit(whole, new_version(), marker, list(batches), {h["part"] for h in marker["held"]})
 
     def append(self, rows: DataFrame, batch: str) -> DataFrame:
         """Add the rows whose key is new, one per key, in files of their own; a recorded batch is skipped."""

@@ -124,7 +124,7 @@ def stream_hourly_channel_revenue(spark: SparkSession, base_dir: str, root: str
             # The aggregate already holds this batch; only the order upsert may be missing.
             orders.upsert(new, marker)
             return
-        hourly.merge(hourly_revenue(order_changes(orders.current(), new)), marker, combine)
+        hourly.merge(hourly_revenue(order_changes(orders.current(), new, ["placed_at", "channel", "total"])), marker, combine)
         orders.upsert(new, marker)
 
     _run(read_stream(spark, base_dir, "sale_orders").writeStream.foreachBatch(apply), f"{folder}/_checkpoint")

@@ -76,6 +76,19 @@ def test_a_batch_leaves_the_other_parts_alone(spark, tmp_path):
     assert (table.progress(), table.batches()) == ("c", {"a", "b", "c"})
 
 
+def test_an_upsert_writes_only_its_own_rows_until_additions_are_many(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "t", parts=1, additions=2)
+    schema = "id long, updated_at int, v string"
+    table.upsert(spark.createDataFrame([(k, 1, "old") for k in range(100)], schema), "0")
+    written = []
+    for n in range(1, 5):
+        before = _files(table)
+        table.upsert(spark.createDataFrame([(7, n + 1, f"new {n}"), (8, 0, "late")], schema), str(n))
+        written.append(spark.read.parquet(*_files(table) - before).count())
+        assert {(r.id, r.v) for r in table.current().collect()} == {(k, f"new {n}" if k == 7 else "old") for k in range(100)}
+    assert written == [2, 2, 100, 2]
+
+
 def test_appending_keeps_landed_files_and_skips_known_rows_and_batches(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "t", parts=2)
     schema = "id long, updated_at int"
