@@ -223,14 +223,29 @@ def unsold_products(products: DataFrame, variants: DataFrame, sold: DataFrame) -
                     "is_active", F.coalesce("variants", F.lit(0).cast("bigint")).alias("variants"), "created_at"))
 
 
-def interaction_matrix(pairs: DataFrame) -> DataFrame:
+def interaction_matrix(pairs: DataFrame, cells: int = 4_000_000) -> DataFrame:
     """A 0/1 customer x product table, one column per sold product (small catalogues only).
 
-    Spark's pivot lists the distinct product ids first and is capped by
-    ``spark.sql.pivotMaxValues``; the sparse pairs are the scalable form.
+    Customers stay lists of products until they are written out, at most ``cells`` cells at a time, so a task's
+    memory depends neither on its customers nor on the catalogue; the sparse pairs are the scalable form.
     """
-    cells = pairs.select("customer_id", F.concat(F.lit("product_"), F.col("product_id")).alias("col"))
-    return cells.groupBy("customer_id").pivot("col").agg(F.max(F.lit(1))).na.fill(0)
+    ids = np.array(sorted(r[0] for r in pairs.select("product_id").dropna().distinct().collect()), dtype="int64")
+    columns = sorted(range(len(ids)), key=lambda k: str(ids[k]))
+    names = ["customer_id", *(f"product_{ids[k]}" for k in columns)]
+    step = max(1, cells // len(names))
+
+    def widen(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                bought = part.column("products")
+                matrix = np.zeros((len(ids), part.num_rows), dtype="int32")
+                matrix[np.searchsorted(ids, bought.flatten().to_numpy()),
+                       np.repeat(np.arange(part.num_rows), bought.value_lengths().to_numpy())] = 1
+                yield pa.RecordBatch.from_arrays([part.column("customer_id"), *(pa.array(matrix[k]) for k in columns)], names)
+
+    schema = ", ".join([f"customer_id {dict(pairs.dtypes)['customer_id']}", *(f"`{name}` int" for name in names[1:])])
+    return pairs.groupBy("customer_id").agg(F.collect_set("product_id").alias("products")).mapInArrow(widen, schema)
 
 
 def minhash_signatures(pairs: DataFrame, num_hashes: int = 64) -> DataFrame:

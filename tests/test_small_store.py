@@ -7,6 +7,7 @@ import pytest
 
 from chandlery.operators import quality
 from chandlery.operators import orders as order_ops
+from chandlery.operators import recommend as recommend_ops
 from chandlery.plans import forecast, recommend, sales
 from chandlery.plans import quality as quality_jobs
 
@@ -98,6 +99,18 @@ def test_who_bought_what(spark, store):
     assert rows(matrix, "customer_id") == [(1, 1, 1, 0, 0), (2, 0, 1, 1, 1), (4, 1, 0, 0, 0)]
 
 
+def test_customers_are_widened_a_few_at_a_time(spark):
+    pairs = spark.range(1000).selectExpr("id % 90 customer_id", "int(id % 70 + 5) product_id")
+    wanted = {(r.customer_id, r.product_id) for r in pairs.collect()}
+    matrix = recommend_ops.interaction_matrix(pairs, cells=500)
+    assert matrix.columns == ["customer_id", *sorted(f"product_{p}" for p in range(5, 75))]
+    found = matrix.collect()
+    assert len(found) == 90 and {(r.customer_id, p) for r in found for p in range(5, 75) if r[f"product_{p}"] == 1} == wanted
+    assert {v for r in found for v in r[1:]} == {0, 1}
+    # No aggregate holds a value for every customer and product.
+    assert "pivotfirst" not in matrix._jdf.queryExecution().toString()
+
+
 def test_shared_names_and_orders_from_the_future(spark, store):
     names = quality_jobs.duplicate_product_names(spark, store)
     assert rows(names, "product_id") == [("Paint", 30, 2, 1, 5, datetime(2026, 1, 6), datetime(2026, 1, 6)),
