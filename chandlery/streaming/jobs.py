@@ -158,9 +158,14 @@ def late_orders(orders: DataFrame, delay: str = "1 hour", groups: int = 64) -> D
     return found.select(*fields, F.timestamp_millis("watermark_ms").cast("timestamp_ntz").alias("watermark"))
 
 
-def stream_late_order_alerts(spark: SparkSession, base_dir: str, delay: str = "1 hour", root: str | None = None) -> DataFrame:
-    """Land an alert for every order that arrives too late for its hour; files arrive one by one, oldest first."""
+def stream_late_order_alerts(spark: SparkSession, base_dir: str, delay: str = "1 hour", root: str | None = None,
+                             max_files: int | None = 1) -> DataFrame:
+    """Land an alert for every order that arrives too late for its hour; files arrive one by one, oldest first.
+
+    If orders are delivered as several files at a time, run the job after each delivery with the same ``root`` and
+    ``max_files=None``: all files that are new since the last run then count as arriving together.
+    """
     folder = _folder(spark, "late_order_alerts", root)
-    alerts = late_orders(read_stream(spark, base_dir, "sale_orders", max_files=1), delay)
+    alerts = late_orders(read_stream(spark, base_dir, "sale_orders", max_files), delay)
     _run(alerts.writeStream.format("parquet").option("path", f"{folder}/alerts"), f"{folder}/_checkpoint")
     return spark.read.schema(alerts.schema).parquet(f"{folder}/alerts")

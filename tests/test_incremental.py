@@ -136,3 +136,14 @@ def test_only_orders_behind_the_watermark_raise_an_alert(spark, tmp_path):
     alerts = jobs.stream_late_order_alerts(spark, str(tmp_path), "1 hour", str(tmp_path / "out")).orderBy("id").collect()
     # When the last file came, the watermark stood at 14:00: the hours from 10 and from 13 are closed, that from 14 is not.
     assert [(r.id, r.channel, r.window_end.hour, r.watermark.hour) for r in alerts] == [(20, "pos", 11, 14), (21, "pos", 14, 14)]
+
+
+def test_files_delivered_together_do_not_make_each_other_late(spark, tmp_path):
+    schema = "id long, channel string, location_id int, placed_at timestamp_ntz, created_at timestamp_ntz"
+    day = datetime(2026, 1, 5)
+    for k, hours in enumerate([[10.1, 9], [15.0, 12.0], [16, 10.5, 13.9, 14.5]]):
+        for n, h in enumerate(hours):
+            row = (10 * k + n, "pos", 1, day + timedelta(hours=h), day)
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "sale_orders.parquet"))
+        alerts = jobs.stream_late_order_alerts(spark, str(tmp_path), root=str(tmp_path / "out"), max_files=None)
+    assert sorted((r.id, r.window_end.hour, r.watermark.hour) for r in alerts.collect()) == [(21, 11, 14), (22, 14, 14)]
